@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.operators.ordered import bucket_of, last_before
+from vigil.session import materialize
 
 KEY = ["incident_id", "external_url", "identifier"]
 MAX_SEQ = 9223372036854775807
@@ -140,10 +141,9 @@ def replay(observations: DataFrame, snapshots: DataFrame | None, incident_closes
 
     grouped = (obs.groupBy(*KEY)
                .agg(F.array_sort(F.collect_list(F.struct(*OBS_FIELDS))).alias("obs")))
-    folded = grouped.withColumn("f", F.expr(_fold_sql(grace_seconds)))
-    observed = (folded.select(*KEY, F.explode(F.expr("zip_with(obs, f.out, (x, y) -> named_struct('o', x, 'r', y))"))
-                              .alias("z"))
-                .select(*KEY, "z.o.*", "z.r.*"))
+    folded = materialize(grouped.withColumn("f", F.expr(_fold_sql(grace_seconds))))
+    zipped = F.expr("zip_with(obs, f.out, (x, y) -> named_struct('o', x, 'r', y))")
+    observed = materialize(folded.select(*KEY, F.explode(zipped).alias("z")).select(*KEY, "z.o.*", "z.r.*"))
 
     ends = folded.select(*KEY, F.col("f.active").alias("t_active"), F.col("f.oseq").alias("t_oseq"),
                          F.col("f.opos").alias("t_opos"), F.col("f.st").alias("t_st"),

@@ -28,14 +28,14 @@ from vigil.operators.ordered import bucket_of, last_before, running_sum
 def revisions(transitions: DataFrame, decisions: DataFrame, snapshot_headers: DataFrame,
               incidents: DataFrame) -> DataFrame:
     """One row per (seq, incident_id) revision with its kind and clock."""
-    changed = transitions.select("seq", "incident_id").distinct()
+    changed = transitions.groupBy("seq", "incident_id").agg(F.max("received_at").alias("received_at"))
     hooks = (changed.join(decisions.filter(F.col("decision") == "update").select("seq", "incident_id"),
                           ["seq", "incident_id"], "left_semi")
              .withColumn("kind", F.lit("webhook")))
     snaps = (changed.join(snapshot_headers.select("seq", F.col("receiver_id").alias("snap_receiver")), "seq")
              .join(incidents.select("incident_id", "receiver_id"), "incident_id")
              .filter(F.col("snap_receiver") == F.col("receiver_id"))
-             .select("seq", "incident_id", F.lit("snapshot").alias("kind")))
+             .select("seq", "incident_id", "received_at", F.lit("snapshot").alias("kind")))
     return hooks.unionByName(snaps)
 
 
@@ -47,8 +47,8 @@ def revision_states(transitions: DataFrame, revs: DataFrame, incidents: DataFram
         .withColumn("bucket", bucket_of(F.col("seq"), seq_width))
     counts = running_sum(deltas, ["incident_id"], ["seq"], "delta", "firing_count", "bucket").drop("bucket", "delta")
     r = (revs.join(counts, ["incident_id", "seq"], "left")
-         .join(headers.select("seq", F.col("base_title").alias("h_title"), F.col("topic_body").alias("h_body"),
-                              "received_at"), "seq", "left"))
+         .join(headers.select("seq", F.col("base_title").alias("h_title"), F.col("topic_body").alias("h_body")),
+               "seq", "left"))
     meta = F.when(F.col("kind") == "webhook", F.struct(F.col("h_title").alias("bt"), F.col("h_body").alias("tb")))
     r = r.withColumn("__m", meta).withColumn("bucket", bucket_of(F.col("seq"), seq_width))
     r = last_before(r, ["incident_id"], ["seq"], "__m", "__pm", "bucket")

@@ -11,6 +11,8 @@ the order column and scan in two levels:
    scanned per key across buckets, which is small;
 
 and combine the two.  The result equals the single window over the key.
+Each scan reads its input three times, so its result is written to the
+checkpoint folder: later scans then start from a short plan.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.session import materialize
+
 
 def bucket_of(order: Column, width: int) -> Column:
     """Bucket number of an order value: monotone, so buckets keep log order."""
@@ -49,8 +53,8 @@ def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, ou
     offsets = totals.withColumn("__offset", F.coalesce(F.sum("__total").over(prefix_w), F.lit(0))) \
         .drop("__total")
     joined = _rejoin(local, offsets, keys + [bucket], ["__offset"])
-    return (joined.withColumn(out, F.col("__local") + F.coalesce(F.col("__offset"), F.lit(0)))
-            .drop("__local", "__offset"))
+    return materialize(joined.withColumn(out, F.col("__local") + F.coalesce(F.col("__offset"), F.lit(0)))
+                       .drop("__local", "__offset"))
 
 
 def last_before(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
@@ -77,4 +81,4 @@ def last_before(df: DataFrame, keys: list[str], order: list[str], value: str, ou
                .filter(F.col("__side") == 0)
                .select(*keys, bucket, "__carry"))
     joined = _rejoin(local, carried, keys + [bucket], ["__carry"])
-    return joined.withColumn(out, F.coalesce("__local", "__carry")).drop("__local", "__carry")
+    return materialize(joined.withColumn(out, F.coalesce("__local", "__carry")).drop("__local", "__carry"))
