@@ -114,3 +114,69 @@ def list_incidents(topics: DataFrame, alerts: DataFrame, receivers: DataFrame) -
     j = base.join(cats, "category_id", "left").join(firing, "topic_id", "left")
     keep = F.col("alert_category").isNull() | (F.coalesce("has_firing", F.lit(False)) & ~F.col("closed"))
     return j.filter(keep).select("category_id", "topic_id")
+
+
+def _double(nodes: DataFrame, rounds: int) -> DataFrame:
+    """Pointer doubling over ``(v, nxt, w, mn)``: after ``k`` rounds ``nxt`` is
+    the node ``2^k`` steps ahead (walks stop at nodes pointing to themselves),
+    ``w`` the steps taken and ``mn`` the smallest node passed."""
+    from vigil.session import materialize
+    cur = nodes
+    for _ in range(rounds):
+        ahead = cur.select(F.col("v").alias("a_v"), F.col("nxt").alias("a_nxt"), F.col("w").alias("a_w"),
+                           F.col("mn").alias("a_mn"))
+        cur = materialize(cur.join(ahead, cur["nxt"] == ahead["a_v"])
+                          .select("v", F.col("a_nxt").alias("nxt"), (F.col("w") + F.col("a_w")).alias("w"),
+                                  F.least("mn", "a_mn").alias("mn")))
+    return cur
+
+
+def incident_chains(topics: DataFrame, topic_fields: DataFrame) -> DataFrame:
+    """Each incident's chain of predecessor links followed back to its first
+    incident, with the depth; a walk that would revisit a topic stops there.
+
+    The links form a graph where every topic has at most one predecessor.
+    Pointer doubling gives, in a logarithmic number of joins, the end of
+    every walk that reaches a first incident.  Walks that run into a cycle
+    are resolved with the cycle's length and the walk's distance to it:
+    the walk stops at the cycle node just before the one it entered by.
+    """
+    prev = (previous_topic(topic_fields).filter(F.col("prev").isNotNull())
+            .join(topics.select(F.col("topic_id").alias("prev")), "prev", "left_semi"))
+    nodes = topics.select(F.col("topic_id").alias("v")).join(
+        prev.select(F.col("topic_id").alias("v"), "prev"), "v", "left")
+    n = nodes.count()
+    rounds = max(1, (max(n, 1)).bit_length() + 1)
+    start = nodes.select("v", F.coalesce("prev", "v").alias("nxt"),
+                         F.when(F.col("prev").isNotNull(), 1).otherwise(0).cast("int").alias("w"),
+                         F.col("v").alias("mn"))
+    walked = _double(start, rounds)
+    has_prev = nodes.select(F.col("v").alias("end"), F.col("prev").isNotNull().alias("end_has_prev"))
+    ends = walked.join(has_prev, walked["nxt"] == has_prev["end"])
+    acyclic = ends.filter(~F.col("end_has_prev")).select(
+        F.col("v").alias("topic_id"), F.col("nxt").alias("root_topic_id"), F.col("w").alias("depth"),
+        F.lit(False).alias("cyclic"))
+
+    # nodes on cycles: where walks that never end arrive after 2^rounds steps
+    cycle = (ends.filter("end_has_prev").select(F.col("nxt").alias("v")).distinct()
+             .withColumn("on_cycle", F.lit(True)))
+    cyc_ids = walked.join(cycle, "v").select("v", F.col("mn").alias("cycle_id"))
+    lengths = cyc_ids.groupBy("cycle_id").agg(F.count("*").alias("cycle_len"))
+    # distance to the cycle: walk again with cycle nodes made absorbing
+    flagged = nodes.join(cycle, "v", "left")
+    to_cycle = flagged.select(
+        "v", F.when(F.col("on_cycle").isNull() & F.col("prev").isNotNull(), F.col("prev"))
+        .otherwise(F.col("v")).alias("nxt"),
+        F.when(F.col("on_cycle").isNull() & F.col("prev").isNotNull(), 1).otherwise(0).cast("int").alias("w"),
+        F.col("v").alias("mn"))
+    tails = _double(to_cycle, rounds).select("v", F.col("nxt").alias("entry"), F.col("w").alias("tail"))
+    # the cycle node whose predecessor is the entry node
+    before_entry = (nodes.join(cycle, "v").select(F.col("v").alias("stop"), F.col("prev").alias("entry")))
+    cyclic = (tails.join(cycle.select(F.col("v").alias("entry")), "entry")
+              .join(before_entry, "entry")
+              .join(cyc_ids.select(F.col("v").alias("entry"), "cycle_id"), "entry")
+              .join(lengths, "cycle_id")
+              .select(F.col("v").alias("topic_id"), F.col("stop").alias("root_topic_id"),
+                      (F.col("tail") + F.col("cycle_len") - 1).cast("int").alias("depth"),
+                      F.lit(True).alias("cyclic")))
+    return acyclic.unionByName(cyclic)

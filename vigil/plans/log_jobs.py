@@ -229,3 +229,11 @@ def resolution_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return (e.groupBy("alertname").agg(F.count("*").alias("n"), q.alias("q"))
             .select("alertname", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))
+
+
+def write_state_versions(spark: SparkSession, data_dir: str, first_day: str = "2026-03-01",
+                         last_day: str = "2026-03-30") -> DataFrame:
+    """Size of the state after each UTC day of the log: episodes, active
+    episodes, incidents, open incidents, routes and the last applied seq."""
+    from vigil.plans.state_versions import version_sizes
+    return version_sizes(alert_log(spark, data_dir), first_day, last_day)

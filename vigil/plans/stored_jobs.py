@@ -77,6 +77,11 @@ def list_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.list_incidents(t.topics, t.alert_rows, t.receivers)
 
 
+def incident_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return topics.incident_chains(t.topics, t.topic_fields)
+
+
 # ----- reports ----------------------------------------------------------
 def status_datacenter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     g = reports.group_summary(Tables(spark, data_dir).alert_rows)
