@@ -74,12 +74,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
-    Used at stage boundaries of long jobs, so a later stage that reads a
-    result several times scans it instead of recomputing it, and a lost
-    executor is recovered from the written files rather than from the
-    start of the job.
+    Used at stage boundaries of long jobs: a later stage that reads a result
+    several times scans compact columnar files instead of recomputing it,
+    plans stay short, and a lost executor is recovered from the written
+    files rather than from the start of the job.  Each call writes a new
+    folder, so a rerun never reads another run's files.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
