@@ -18,9 +18,10 @@ its ``starts_at``, which depends on where the previous episode ended.  Since
 the clock never goes back, only the *last* snapshot of the source in the
 gap before each observation decides it; that snapshot is attached to every
 observation by a bucketed as-of scan over the source.  Each key's sorted
-observations are then folded with Spark's ``aggregate`` (JVM-side), and the
-first snapshot that really staled an episode is dated by two more as-of
-scans.
+observations are then folded with Spark's ``aggregate`` (JVM-side), one
+span between resolves at a time, since a resolve always returns the key to
+the empty state; the first snapshot that really staled an episode is dated
+by two more as-of scans.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.operators.ordered import bucket_of, last_before
+from vigil.operators.ordered import bucket_of, last_before, running_sum
 from vigil.session import materialize
 
 KEY = ["incident_id", "external_url", "identifier"]
@@ -139,15 +140,22 @@ def replay(observations: DataFrame, snapshots: DataFrame | None, incident_closes
         obs = obs.withColumn("gseq", F.lit(None).cast("bigint")).withColumn("gt", F.lit(None).cast("timestamp"))
         tail_gaps = None
 
-    grouped = (obs.groupBy(*KEY)
+    # A resolve always ends the active episode, so the fold restarts from the
+    # empty state after it: folding per span between resolves bounds each
+    # array by one span of one key instead of the key's whole history.
+    obs = (obs.withColumn("__res", (F.col("code") == 3).cast("int"))
+           .withColumn("bucket", bucket_of(F.col("seq"), seq_width)))
+    obs = running_sum(obs, KEY, ["seq", "pos"], "__res", "span", "bucket", inclusive=False)
+    grouped = (obs.groupBy(*KEY, "span")
                .agg(F.array_sort(F.collect_list(F.struct(*OBS_FIELDS))).alias("obs")))
     folded = materialize(grouped.withColumn("f", F.expr(_fold_sql(grace_seconds))))
     zipped = F.expr("zip_with(obs, f.out, (x, y) -> named_struct('o', x, 'r', y))")
     observed = materialize(folded.select(*KEY, F.explode(zipped).alias("z")).select(*KEY, "z.o.*", "z.r.*"))
 
-    ends = folded.select(*KEY, F.col("f.active").alias("t_active"), F.col("f.oseq").alias("t_oseq"),
-                         F.col("f.opos").alias("t_opos"), F.col("f.st").alias("t_st"),
-                         F.col("f.status").alias("t_status"), F.col("f.lseq").alias("t_lseq"))
+    last_span = F.max_by(F.struct(F.col("f.active").alias("t_active"), F.col("f.oseq").alias("t_oseq"),
+                                  F.col("f.opos").alias("t_opos"), F.col("f.st").alias("t_st"),
+                                  F.col("f.status").alias("t_status"), F.col("f.lseq").alias("t_lseq")), "span")
+    ends = folded.groupBy(*KEY).agg(last_span.alias("e")).select(*KEY, "e.*")
 
     members = observed.filter(F.col("ep_seq").isNotNull())
     order = F.struct("seq", "pos")
