@@ -33,6 +33,10 @@ CASES = {
     "filter_link_notifications": (stored_jobs.filter_link_notifications, stored_sql.FILTER_LINK_NOTIFICATIONS_SQL),
     "admit_deliveries": (log_jobs.admit_deliveries, stored_sql.ADMIT_DELIVERIES_SQL),
     "redelivery_audit": (log_jobs.redelivery_audit, stored_sql.REDELIVERY_AUDIT_SQL),
+    "alert_digest_lines": (stored_jobs.alert_digest_lines, stored_sql.ALERT_DIGEST_LINES_SQL),
+    "migrate_legacy_alerts": (stored_jobs.migrate_legacy_alerts, stored_sql.MIGRATE_LEGACY_ALERTS_SQL),
+    "merge_tags": (stored_jobs.merge_tags, stored_sql.MERGE_TAGS_SQL),
+    "incident_bodies": (stored_jobs.incident_bodies, stored_sql.INCIDENT_BODIES_SQL),
 }
 
 TABLES = ["deliveries", "closures", "receivers", "categories", "forum_users", "forum_groups", "topics",

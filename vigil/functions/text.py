@@ -48,13 +48,6 @@ def adjust_firing_tag(tags: Column, firing_count: Column) -> Column:
     return F.array_sort(with_tag)
 
 
-def local_date_tag(ts: Column) -> Column:
-    return F.concat(
-        F.lit("[date="), F.date_format(ts, "yyyy-MM-dd"), F.lit(" time="),
-        F.date_format(ts, "HH:mm:ss"), F.lit('] format="YYYY-MM-DD HH:mm" displayedTimezone="UTC"]'),
-    )
-
-
 def previous_link(prev_id: Column, prev_created_at: Column, base_url: str = DEFAULT_BASE_URL) -> Column:
     """``[Previous alert](<base>/t/<id>) [date=... time=... ...]\\n\\n``; ``''`` when the
     predecessor is gone."""

@@ -211,3 +211,63 @@ n AS (
 )
 SELECT seq, first_seq, copies FROM n WHERE copies > 1
 """
+
+ALERT_DIGEST_LINES_SQL = """
+SELECT id,
+       '**' || coalesce(identifier, '') || '**'
+       || CASE WHEN datacenter IS NULL THEN '' ELSE ' - ' || datacenter END
+       || ' - [date=' || strftime(timezone('UTC', starts_at), '%Y-%m-%d')
+       || ' time=' || strftime(timezone('UTC', starts_at), '%H:%M:%S.%g')
+       || 'Z displayedTimezone=UTC format="YYYY-MM-DD HH:mm"]'
+       || CASE WHEN description IS NOT NULL AND description <> '' THEN ' - ' || description ELSE '' END AS line
+FROM alert_rows
+"""
+
+MIGRATE_LEGACY_ALERTS_SQL = """
+SELECT id, topic_id, external_url, coalesce(identifier, '') AS identifier, status, datacenter, description,
+       starts_at, ends_at, coalesce(generator_url, graph_url) AS generator_url,
+       coalesce(link_url, grafana_url, logs_url) AS link_url, link_text, last_suppressed_at
+FROM alert_rows a
+WHERE identifier IS NOT NULL
+   OR id = (SELECT max(id) FROM alert_rows b WHERE b.identifier IS NULL
+            AND b.topic_id = a.topic_id AND b.external_url = a.external_url)
+"""
+
+MERGE_TAGS_SQL = """
+WITH d AS (
+  SELECT t.topic_id, coalesce(t.tags, []) AS stored,
+         coalesce((SELECT list(DISTINCT a.datacenter) FROM alert_rows a
+                   WHERE a.topic_id = t.topic_id AND a.datacenter IS NOT NULL), []) AS dcs,
+         (SELECT count(*) FROM alert_rows a WHERE a.topic_id = t.topic_id AND a.status = 'firing') AS n
+  FROM topics t
+), m AS (
+  SELECT topic_id, stored,
+         list_sort(list_distinct(list_concat(
+           list_filter(list_concat(stored, dcs), lambda x: x <> 'firing'),
+           CASE WHEN n > 0 THEN ['firing'] ELSE [] END))) AS tags
+  FROM d
+)
+SELECT topic_id, tags, tags <> list_sort(list_distinct(stored)) AS changed FROM m
+"""
+
+INCIDENT_BODIES_SQL = """
+WITH text AS (
+  SELECT topic_id, max(value) AS text FROM topic_fields WHERE name = 'prom_alert_topic_body' GROUP BY topic_id
+), prev AS (
+  SELECT topic_id, max(TRY_CAST(trim(value) AS BIGINT)) AS prev FROM topic_fields
+  WHERE name = 'prom_previous_topic' GROUP BY topic_id
+)
+SELECT t.topic_id,
+       CASE WHEN p.prev IS NULL THEN coalesce(x.text, '')
+            ELSE coalesce(x.text, '') || chr(10) || chr(10) ||
+                 CASE WHEN l.topic_id IS NULL THEN ''
+                      ELSE '[Previous alert](https://forum.example/t/' || p.prev || ') [date='
+                           || strftime(timezone('UTC', l.created_at), '%Y-%m-%d') || ' time='
+                           || strftime(timezone('UTC', l.created_at), '%H:%M:%S')
+                           || ' format="YYYY-MM-DD HH:mm" displayedTimezone="UTC"]' || chr(10) || chr(10) END
+       END AS body
+FROM topics t
+LEFT JOIN text x ON x.topic_id = t.topic_id
+LEFT JOIN prev p ON p.topic_id = t.topic_id
+LEFT JOIN topics l ON l.topic_id = p.prev AND l.deleted_at IS NULL
+"""
