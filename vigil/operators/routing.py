@@ -22,7 +22,7 @@ from vigil.operators.ordered import bucket_of, last_before, running_sum
 ROUTE = ["receiver_id", "alertname"]
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
     r = right.select(*[F.col(c).alias(f"__r_{c}") for c in cols],
                      *[c for c in right.columns if c not in cols])
     cond = None
@@ -68,7 +68,7 @@ def span_creates(spans: DataFrame) -> DataFrame:
 def webhook_decisions(spans: DataFrame, creates: DataFrame) -> DataFrame:
     """``decision`` per webhook: update, drop or create, with its incident."""
     hooks = spans.filter(F.col("entry") == "webhook").select("seq", *ROUTE, "span")
-    joined = _null_safe_join(hooks, creates, ROUTE + ["span"], "left")
+    joined = null_safe_join(hooks, creates, ROUTE + ["span"], "left")
     decision = (F.when(F.col("seq") == F.col("incident_id"), F.lit("create"))
                 .when(F.col("seq") > F.col("incident_id"), F.lit("update"))
                 .otherwise(F.lit("drop")))
@@ -86,7 +86,7 @@ def incident_spans(creates: DataFrame, spans: DataFrame, bucket_width: int) -> D
     """
     closes = (spans.filter(F.col("entry") == "closure")
               .select(*ROUTE, (F.col("span") - 1).alias("span"), F.col("seq").alias("closed_seq")))
-    inc = _null_safe_join(creates, closes, ROUTE + ["span"], "left")
+    inc = null_safe_join(creates, closes, ROUTE + ["span"], "left")
     inc = inc.withColumn("bucket", bucket_of(F.col("incident_id"), bucket_width)) \
         .withColumn("__v", F.col("incident_id"))
     inc = last_before(inc, ROUTE, ["incident_id"], "__v", "previous_incident_id", "bucket")
@@ -96,6 +96,6 @@ def incident_spans(creates: DataFrame, spans: DataFrame, bucket_width: int) -> D
 def probe_incidents(spans: DataFrame, creates: DataFrame) -> DataFrame:
     """The open incident of each probe's route at the probe's seq (null if none)."""
     probes = spans.filter(F.col("entry") == "probe").select("seq", *ROUTE, "span")
-    joined = _null_safe_join(probes, creates, ROUTE + ["span"], "left")
+    joined = null_safe_join(probes, creates, ROUTE + ["span"], "left")
     return joined.withColumn("incident_id", F.when(F.col("incident_id") < F.col("seq"), F.col("incident_id"))) \
         .select("seq", *ROUTE, "incident_id")

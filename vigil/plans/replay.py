@@ -125,7 +125,7 @@ class AlertLog:
         """Listed snapshot alerts with the open incident of their route (J3)."""
         opened = routing.probe_incidents(self.spans, self.creates)
         rows = self.snapshot_rows.filter(F.col("pos").isNotNull())
-        return routing._null_safe_join(rows, opened, ["seq", "receiver_id", "alertname"], "inner") \
+        return routing.null_safe_join(rows, opened, ["seq", "receiver_id", "alertname"], "inner") \
             .filter(F.col("incident_id").isNotNull())
 
     # ----- episodes -----------------------------------------------------
