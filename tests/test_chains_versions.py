@@ -68,3 +68,22 @@ def test_version_sizes(spark, data_dir):
         day += timedelta(days=1)
     assert_same(got, want, ["version_date"], ["episodes", "active_episodes", "incidents", "open_incidents",
                                               "routes", "last_seq"])
+
+
+def test_daily_versions_written_once(spark, data_root):
+    import tempfile
+    from vigil.plans.state_versions import write_daily_versions
+    from vigil.sources import versions
+    d = os.path.join(data_root, "sf0.001")
+    log = log_jobs.alert_log(spark, d)
+    root = tempfile.mkdtemp(prefix="vigil-versions-")
+    written = write_daily_versions(log, root, "2026-03-29", "2026-03-30")
+    assert len(written) == 2
+    assert write_daily_versions(log, root, "2026-03-29", "2026-03-30") == []
+    last = versions.latest_version(spark, root)
+    assert last == 20260330
+    alerts = versions.read_version_table(spark, root, last, "alerts")
+    final = log.episodes.select("incident_id", "external_url", "identifier", "opened_seq", "status")
+    assert_same(rows(alerts), rows(final), ["incident_id", "external_url", "identifier", "opened_seq"], ["status"])
+    marker = versions.read_marker(spark, root, last)
+    assert marker["version_date"] == "2026-03-30" and marker["last_seq"] is not None
