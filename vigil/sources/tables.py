@@ -27,9 +27,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor: ``Tables(spark, dir).deliveries`` reads one table."""
+    """Lazy accessor: ``Tables(spark, dir).deliveries`` reads one table.
+
+    Opening a folder applies the session settings the jobs rely on (UTC
+    session time zone, adaptive execution), whatever session is passed in.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        from vigil.session import configure
+        configure(spark)
         self.spark = spark
         self.data_dir = data_dir
 
