@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import exact_dedup, mixing, packing, sharding, toxicity
+from vigil.llm import exact_dedup, mixing, near_dedup, packing, sharding, toxicity
 from vigil.session import materialize
 from vigil.sources.tables import read_table
 
@@ -26,6 +26,11 @@ def id_fold(id_col: str, folds: int) -> Column:
     return F.crc32(F.col(id_col).cast("string")) % folds
 
 
+def label_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every document into one of 40 equal shards by its id, and say where it
     goes once there are 41."""
