@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 _SPACE = np.zeros(256, bool)
@@ -18,8 +20,21 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(texts: list[bytes]) -> list[np.ndarray]:
-    """64-bit hashes of each text's words: runs of bytes other than ASCII white space."""
+def word_hashes(texts: list[bytes], at_once: int = 1 << 20) -> Iterator[np.ndarray]:
+    """64-bit hashes of each text's words: runs of bytes other than ASCII white space.
+
+    Texts are taken together up to ``at_once`` bytes, which bounds the memory.
+    """
+    first = size = 0
+    for i, text in enumerate(texts):
+        if size and size + len(text) > at_once:
+            yield from _word_hashes(texts[first:i])
+            first, size = i, 0
+        size += len(text) + 1
+    yield from _word_hashes(texts[first:])
+
+
+def _word_hashes(texts: list[bytes]) -> list[np.ndarray]:
     data = np.frombuffer(b" ".join([*texts, b""]), "u1")
     space = _SPACE[data]
     edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
