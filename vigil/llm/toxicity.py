@@ -22,14 +22,14 @@ no toxic example the score is the prior everywhere; an empty table stays empty.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigil.session import materialize
+
 WORD = re.compile(r"[^\W\d_]+")
 #: The first letters of a longer word are a feature too: they carry over to unseen endings.
 STEM = 4
@@ -41,60 +41,73 @@ def text_features(text: str | None) -> set[str]:
     return words | {w[:STEM] + "-" for w in words if len(w) > STEM}
 
 
-def train_classifier(texts: Iterable[set[str]], toxic: Iterable[bool], prior: float | None = None,
-                     max_features: int = 3_000, steps: int = 300, rate: float = 0.05,
-                     decay: float = 1e-4) -> tuple[dict[str, float], float]:
-    """Feature weights and bias.  ``texts`` are feature sets; those with ``toxic`` are the
-    confirmed examples, and all of them together stand for unlabelled text.
-    ``prior`` is the share of toxic texts; without it, the share of ``toxic`` is taken."""
-    texts, marks = list(texts), np.fromiter(toxic, bool)
-    prior = float(marks.mean()) if prior is None and len(marks) else prior or 0.0
-    if not marks.any():
-        return {}, float(np.log(max(prior, 1e-4) / (1 - max(prior, 1e-4))))
-    seen = Counter(f for t in texts for f in t)
-    hits = Counter(f for t, m in zip(texts, marks, strict=True) if m for f in t)
-    p, n = int(marks.sum()), len(texts)
-    # Candidates: features whose share among the examples differs most surely from the share in all texts.
-    surprise = {f: (hits[f] - c * p / n) / np.sqrt(c * p / n + 1) for f, c in seen.items() if c >= 3}
-    chosen = sorted(surprise, key=lambda f: (-abs(surprise[f]), f))[:max_features]
-    number = {f: i for i, f in enumerate(chosen)}
-    rows = [[number[f] for f in t if f in number] for t in texts]
-    row = np.repeat(np.arange(n), [len(r) for r in rows])
-    col = np.fromiter((i for r in rows for i in r), "i8", len(row))
-
-    unlabelled, examples = np.full(n, 1 / n), marks / p
-    w, bias = np.zeros(len(chosen)), np.log(prior / (1 - prior)) if prior < 1 else 0.0
-    mean, square = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
+def train_classifier(examples: list[np.ndarray], toxic: np.ndarray, n_features: int, prior: float,
+                     steps: int = 300, rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+    """Weights and bias.  ``examples`` are the feature numbers of each text; those marked
+    ``toxic`` are the confirmed ones, and all of them together stand for unlabelled text."""
+    n = len(examples)
+    w, bias = np.zeros(n_features), float(np.log(prior / (1 - prior)))
+    if not toxic.any():
+        return w, bias
+    row, col = np.repeat(np.arange(n), [len(e) for e in examples]), np.concatenate(examples).astype("i8")
+    unlabelled, confirmed = np.full(n, 1 / n), toxic / toxic.sum()
+    mean, square = np.zeros(n_features + 1), np.zeros(n_features + 1)
     for t in range(1, steps + 1):
         z = np.bincount(row, weights=w[col], minlength=n) + bias
         s = 1 / (1 + np.exp(-z))
         as_clean = np.logaddexp(0, z)  # loss of calling a text clean
-        clean_risk = unlabelled @ as_clean - prior * (examples @ as_clean)
-        clean_slope = (unlabelled - prior * examples) * s
-        slope = clean_slope - prior * examples * (1 - s) if clean_risk >= 0 else -clean_slope
-        g = np.append(np.bincount(col, weights=slope[row], minlength=len(w)) + decay * w, slope.sum())
+        clean_risk = unlabelled @ as_clean - prior * (confirmed @ as_clean)
+        clean_slope = (unlabelled - prior * confirmed) * s
+        slope = clean_slope - prior * confirmed * (1 - s) if clean_risk >= 0 else -clean_slope
+        g = np.append(np.bincount(col, weights=slope[row], minlength=n_features) + decay * w, slope.sum())
         mean, square = 0.9 * mean + 0.1 * g, 0.999 * square + 0.001 * g * g
         move = rate * (mean / (1 - 0.9 ** t)) / (np.sqrt(square / (1 - 0.999 ** t)) + 1e-8)
         w, bias = w - move[:-1], bias - move[-1]
-    return {f: float(x) for f, x in zip(chosen, w, strict=True) if abs(x) > 1e-3}, float(bias)
+    return w, float(bias)
+
 
+def fit_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = None, max_examples: int = 20_000,
+                 max_features: int = 3_000, least_surprise: float = 3.0, id_col: str = "doc_id",
+                 text_col: str = "text") -> tuple[dict[str, float], float]:
+    """Feature weights and bias, from at most ``max_examples`` rows of ``labels`` (id and
+    ``toxic``, 1 if confirmed) and their texts in ``docs``.
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
-                 id_col: str = "doc_id") -> tuple[dict[str, float], float]:
-    """Train on at most ``max_examples`` rows of ``labels`` (id, ``toxic``), with the texts of ``docs``."""
+    ``prior`` is the share of toxic texts; without it, the share of confirmed ones is taken.
+    Features are those whose share among the toxic examples surely differs from their
+    share in all texts: by ``least_surprise`` standard deviations, the ``max_features``
+    surest at most.  Only those reach the driver.
+    """
     sample = (labels.select(id_col, (F.coalesce(F.col("toxic"), F.lit(0)) == 1).alias("toxic"))
               .orderBy(F.xxhash64(id_col), id_col).limit(max_examples))
 
     def features(batches):
         for b in batches:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(["\n".join(sorted(text_features(t))) for t in b.column(0).to_pylist()]), b.column(1)],
-                ["features", "toxic"])
-
-    rows = (docs.select(id_col, "text").join(F.broadcast(sample), id_col).select("text", "toxic")
-            .mapInArrow(features, "features string, toxic boolean").toArrow())
-    found = sorted(zip(rows["features"].to_pylist(), rows["toxic"].to_pylist(), strict=True))
-    return train_classifier([set(f.split("\n")) - {""} for f, _ in found], [t for _, t in found])
+            found = [sorted(text_features(t)) for t in b.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(found, pa.list_(pa.string())), b.column(2)],
+                                             ["id", "features", "toxic"])
+
+    examples = materialize(docs.select(id_col, text_col).join(F.broadcast(sample), id_col)
+                           .select(F.col(id_col).cast("long").alias("id"), text_col, "toxic")
+                           .mapInArrow(features, "id long, features array<string>, toxic boolean"))
+    n, p = examples.agg(F.count("*"), F.count_if("toxic")).first()
+    prior = min(max(p / max(n, 1) if prior is None else prior, 1e-4), 1 - 1e-4)
+    expected = F.col("n") * p / max(n, 1)
+    surprise = F.abs(F.col("hits") - expected) / F.sqrt(expected + 1)
+    chosen = (examples.select(F.explode("features").alias("feature"), "toxic")
+              .groupBy("feature").agg(F.count("*").alias("n"), F.count_if("toxic").alias("hits"))
+              .filter(surprise >= least_surprise).orderBy(surprise.desc(), "feature").limit(max_features))
+    number = {r["feature"]: i for i, r in enumerate(chosen.collect())}
+
+    def numbered(batches):
+        for b in batches:
+            found = [[number[f] for f in t if f in number] for t in b.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(found, pa.list_(pa.int32())), b.column(2)],
+                                             ["id", "features", "toxic"])
+
+    rows = examples.mapInArrow(numbered, "id long, features array<int>, toxic boolean").orderBy("id").toArrow()
+    w, bias = train_classifier([np.array(f, "i8") for f in rows["features"].to_pylist()],
+                               np.array(rows["toxic"].to_pylist(), bool), len(number), prior)
+    return {f: float(w[i]) for f, i in number.items()}, bias
 
 
 def score_toxicity(docs: DataFrame, weights: dict[str, float], bias: float, id_col: str = "doc_id",
