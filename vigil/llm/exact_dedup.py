@@ -43,10 +43,11 @@ def label_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                keep: str = "smallest") -> DataFrame:
-    """``docs`` with one row of each group of equal texts.
-
-    Repeated rows with the same id are all copies; one of them stays.
-    """
-    ids = label_copies(docs.select(id_col, text_col), id_col, text_col, keep).filter("kept").select(id_col).distinct()
-    return docs.join(ids, id_col, "left_semi").dropDuplicates([id_col]).select(*docs.columns)
+                content_hash: Callable[[Column], Column] = F.md5) -> DataFrame:
+    """``docs`` with one row for each distinct text, that of the smallest id.  A null text comes back empty."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rest = [c for c in docs.columns if c != text_col]
+    kept = (docs.select(text.alias("text"), F.struct(*rest).alias("rest"))
+            .groupBy(content_hash(F.col("text")).alias("hash"), "text")
+            .agg(F.min_by("rest", F.col(f"rest.{id_col}")).alias("rest")))
+    return kept.select(*[F.col("text").alias(c) if c == text_col else F.col("rest")[c].alias(c) for c in docs.columns])

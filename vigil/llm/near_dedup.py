@@ -188,5 +188,5 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, that of the smallest id."""
-    kept = near_duplicates(docs, id_col, **settings).filter("kept").select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi").select(*docs.columns)
+    dropped = materialize(near_duplicates(docs, id_col, **settings).filter("not kept").select(id_col).distinct())
+    return docs.join(small_side(dropped), id_col, "left_anti").select(*docs.columns)

@@ -26,6 +26,11 @@ def id_fold(id_col: str, folds: int) -> Column:
     return F.crc32(F.col(id_col).cast("string")) % folds
 
 
+def tokenizer_path() -> str:
+    """The byte-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def label_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
@@ -54,8 +59,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack every document's tokens into windows of 1024."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack_documents(read_table(spark, data_dir, "documents"), path)
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path())
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

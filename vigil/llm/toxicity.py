@@ -22,6 +22,7 @@ no toxic example the score is the prior everywhere; an empty table stays empty.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -110,16 +111,31 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = None,
     return {f: float(w[i]) for f, i in number.items()}, bias
 
 
+def scores(texts: Iterable[str | None], weights: dict[str, float], bias: float) -> np.ndarray:
+    """Score (0 to 1) of each text."""
+    z = [bias + sum(weights[f] for f in sorted(text_features(t) & weights.keys())) for t in texts]
+    return 1 / (1 + np.exp(-np.array(z, "f8")))
+
+
 def score_toxicity(docs: DataFrame, weights: dict[str, float], bias: float, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``score`` (0 to 1) of every row."""
-    known = weights.keys()
-
+    """``id_col`` and ``score`` of every row."""
     def score(batches):
         for b in batches:
-            z = np.array([bias + sum(weights[f] for f in sorted(text_features(t) & known))
-                          for t in b.column(1).to_pylist()], "f8")
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(1 / (1 + np.exp(-z)))], [id_col, "score"])
+            found = scores(b.column(1).to_pylist(), weights, bias)
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(found)], [id_col, "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(score, f"`{id_col}` {kind}, score double")
+
+
+def drop_toxic(docs: DataFrame, weights: dict[str, float], bias: float, threshold: float,
+               text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, filtered where they lie."""
+    at = docs.columns.index(text_col)
+
+    def clean(batches):
+        for b in batches:
+            yield b.filter(pa.array(scores(b.column(at).to_pylist(), weights, bias) < threshold))
+
+    return docs.mapInArrow(clean, docs.schema)
