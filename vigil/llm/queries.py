@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import exact_dedup, mixing, near_dedup, packing, sharding, substring_dedup, toxicity
+from vigil.llm import exact_dedup, mixing, near_dedup, packing, sharding, substring_dedup, suffix_dedup, toxicity
 from vigil.session import materialize
 from vigil.sources.tables import read_table
 
@@ -82,3 +82,9 @@ def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without passages of 20 words that appeared earlier."""
     kept = substring_dedup.drop_repeated_passages(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def drop_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without byte strings of 400 that also occur elsewhere."""
+    kept = suffix_dedup.drop_repeated_strings(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

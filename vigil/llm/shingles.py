@@ -60,3 +60,13 @@ def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
     for i in range(length):
         total = total * np.uint64(_BASE) + words[i:len(words) - length + 1 + i]
     return scramble(total + np.uint64(length))
+
+
+def piece_hashes(text: bytes, length: int) -> np.ndarray:
+    """A hash of every ``length`` consecutive bytes."""
+    data = np.frombuffer(text, "u1")
+    powers, shifts = np.full(len(data), _BASE, "u8"), np.full(len(data) - length + 1, _INVERSE, "u8")
+    powers[0] = shifts[0] = 1
+    sums = np.zeros(len(data) + 1, "u8")
+    np.cumsum((data.astype("u8") + np.uint64(1)) * np.cumprod(powers), out=sums[1:])
+    return scramble((sums[length:] - sums[:-length]) * np.cumprod(shifts))
