@@ -10,7 +10,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import exact_dedup, mixing, near_dedup, packing, sharding, substring_dedup, suffix_dedup, toxicity
+from vigil.llm import (
+    embedding_dedup,
+    exact_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    sharding,
+    substring_dedup,
+    suffix_dedup,
+    toxicity,
+)
 from vigil.session import materialize
 from vigil.sources.tables import read_table
 
@@ -88,3 +98,8 @@ def drop_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without byte strings of 400 that also occur elsewhere."""
     kept = suffix_dedup.drop_repeated_strings(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def label_near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more, and each vector's number of links."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
