@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 
 from vigil.llm.repeats import in_filter, repeated_filter, sliding_least
 from vigil.llm.shingles import piece_hashes
-from vigil.session import materialize
 
 #: Long texts are searched in stretches of this many windows; places within one fit 24 bits.
 _STRETCH = 1 << 22
@@ -153,7 +152,7 @@ def anchor_counts(texts: DataFrame, length: int) -> DataFrame:
 
 def sorted_runs(texts: DataFrame, length: int, bitmap, parts: int) -> DataFrame:
     """One front-coded run per task and part.  Suffixes that stand in the task twice are sent
-    once; all but that one come as known repeats in part -1."""
+    once; the others are known repeats and come as places alone, in a run without suffixes."""
     def sort(batches):
         suffixes: dict[tuple[int, bytes, bytes], list] = {}
         again: list[tuple[int, int, int]] = []
@@ -179,7 +178,7 @@ def sorted_runs(texts: DataFrame, length: int, bitmap, parts: int) -> DataFrame:
         suffixes.clear()
         if again:
             doc, lo, hi = zip(*again, strict=True)
-            yield to_run(-1, [lo, [], [], doc, hi, []])
+            yield to_run(doc[0] % parts, [lo, [], [], doc, hi, []])
         for part in list(runs):
             yield to_run(part, list(zip(*runs.pop(part), strict=True)))
 
@@ -210,7 +209,11 @@ def find_repeats(runs: pa.Table, length: int) -> Iterator[tuple[int, int, int]]:
                 yield group[i][2][1], group[i][2][2] - before, group[i][2][2] + after
 
     group: list = []
-    for item in merge_runs([read(row) for row in runs.to_pylist()]):
+    rows = runs.to_pylist()
+    for row in rows:
+        if not row["rest"]:
+            yield from zip(row["id"], row["shared"], row["at"], strict=True)
+    for item in merge_runs([read(row) for row in rows if row["rest"]]):
         if item[0] < length // 2 and group:  # another anchor starts
             yield from settle(group)
             group = []
@@ -228,7 +231,7 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     parts = parts or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     bitmap = spark.sparkContext.broadcast(repeated_filter(anchor_counts(texts, length)))
-    runs = materialize(sorted_runs(texts, length, bitmap, parts))
+    runs = sorted_runs(texts, length, bitmap, parts)
 
     def merge(table: pa.Table) -> pa.Table:
         spans = list(find_repeats(table, length))
@@ -236,10 +239,8 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return pa.table({"id": pa.array(ids, pa.int64()), "start": pa.array(starts, pa.int64()),
                          "end": pa.array(ends, pa.int64())})
 
-    merged = runs.filter("part >= 0").groupBy("part").applyInArrow(merge, "id long, start long, end long")
-    known = (runs.filter("part < 0").select(F.explode(F.arrays_zip("id", "shared", "at")).alias("x"))
-             .select("x.id", F.col("x.shared").cast("long").alias("start"), F.col("x.at").alias("end")))
-    removed = merged.unionByName(known).groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    removed = (runs.groupBy("part").applyInArrow(merge, "id long, start long, end long")
+               .groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
     def strip(batches):
         for b in batches:
