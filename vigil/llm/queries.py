@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm import (
+    context_model,
     embedding_dedup,
     exact_dedup,
     mixing,
@@ -20,6 +21,7 @@ from vigil.llm import (
     substring_dedup,
     suffix_dedup,
     toxicity,
+    word_model,
 )
 from vigil.session import materialize
 from vigil.sources.tables import read_table
@@ -103,3 +105,14 @@ def drop_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more, and each vector's number of links."""
     return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document by a context-tree model and by word frequencies, both
+    learnt from six sevenths of the documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    training = docs.filter(id_fold("doc_id", 7) != 2)
+    scores = context_model.score_texts(docs, context_model.train_model(training.select("text")))
+    return (word_model.score_by_words(docs, training).join(scores, "doc_id")
+            .select("doc_id", (id_fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                    "base_score", F.col("log10_probability").alias("score"), "bits_per_byte"))
