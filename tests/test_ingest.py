@@ -8,6 +8,7 @@ import pytest
 
 from tests.alert_model import Model, flat_alert, read
 from tests.helpers import assert_same, rows
+from vigil.operators import ingest, maintenance
 from vigil.plans import log_jobs
 
 COLS = ["alertname", "identifier", "status", "datacenter", "description", "starts_at", "ends_at",
@@ -77,3 +78,26 @@ def test_approx_distinct_alert_keys(spark, data_dir, model):
     for k, (n, keys) in groups.items():
         assert got[k]["rows"] == n
         assert abs(got[k]["estimate"] - len(keys)) <= 0.05 * len(keys)
+
+
+def test_odd_payloads(spark):
+    # made-up bodies: an element that is no object, text after the body, single quotes, a cut-off body
+    bodies = ['{"externalURL":"u","alerts":[{"labels":{"id":"a"}},"text",{"labels":{"id":"b"}}]}',
+              '{"externalURL":"u","alerts":[]} trailing', "{'alerts':[]}", '{"alerts":[', '{"alerts":{}}']
+    df = spark.createDataFrame([(i, "webhook", b) for i, b in enumerate(bodies)], "seq long, kind string, payload string")
+    parsed = ingest.parse_envelopes(df).orderBy("seq")
+    assert [r["json_ok"] for r in parsed.collect()] == [True, False, False, False, True]
+    got = ingest.normalized_alerts(parsed).orderBy("seq", "pos").collect()
+    assert [(r["seq"], r["pos"], r["identifier"]) for r in got] == [(0, 0, "a"), (0, 1, ""), (0, 2, "b")]
+
+
+def test_odd_history_and_routes(spark):
+    # made-up history and routing maps
+    fields = spark.createDataFrame([(1, "prom_alert_history", '{"alerts":[{"id":"a"},"text",{"id":"b","starts_at":"10:00"}]}')],
+                                   "topic_id long, name string, value string")
+    topics = spark.createDataFrame([(1, False, None)], "topic_id long, closed boolean, deleted_at timestamp")
+    got = maintenance.import_legacy_history(fields, topics).collect()
+    assert sorted((r["identifier"] or "", r["starts_at"]) for r in got) == [("", None), ("a", None), ("b", None)]
+    receivers = spark.createDataFrame([("r", '{"Disk":12,"Load":"13","Net":1.5,"Up":null}'), ("s", None)],
+                                      "receiver_id string, topic_map string")
+    assert [tuple(r) for r in maintenance.receiver_routes(receivers).collect()] == [("r", "Disk", 12)]

@@ -16,9 +16,8 @@ Everything is a built-in expression, evaluated inside generated code.
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Default patterns of the three rewrite rules.  The dashboard rule is shipped
@@ -35,22 +34,34 @@ _ABSOLUTE = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#\s]+"
 
 
 def usable_pattern(pattern: str | None) -> bool:
-    """An empty or invalid pattern matches nothing; checked once, up front."""
+    """An empty or invalid pattern matches nothing.  Spark itself is asked, once and up
+    front, since its patterns differ from Python's."""
     if not pattern:
         return False
     try:
-        re.compile(pattern)
-    except re.error:
+        SparkSession.active().sql("SELECT '' RLIKE :pattern", args={"pattern": pattern}).collect()
+    except PySparkException:
         return False
     return True
 
 
+def matches(url: Column, pattern: str | None) -> Column:
+    return url.rlike(pattern) if usable_pattern(pattern) else F.lit(False)
+
+
 def is_absolute_url(url: Column) -> Column:
     return F.coalesce(url.rlike(_ABSOLUTE), F.lit(False))
 
 
 def _decode(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(text), text)
+    """Decoded text; a ``%`` that starts no escape stands for itself."""
+    escaped = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.coalesce(F.try_url_decode(escaped), text)
+
+
+def _after(text: Column, mark: str) -> Column:
+    """What follows the first ``mark`` in a text that holds it."""
+    return F.substr(text, F.instr(text, mark) + 1)
 
 
 def query_pairs(query: Column) -> Column:
@@ -58,7 +69,7 @@ def query_pairs(query: Column) -> Column:
     pieces = F.filter(F.split(F.coalesce(query, F.lit("")), "&", -1), lambda p: p != F.lit(""))
     return F.transform(pieces, lambda p: F.struct(
         _decode(F.substring_index(p, "=", 1)).alias("k"),
-        F.when(F.instr(p, "=") > 0, _decode(F.substring(p, F.instr(p, "=") + 1, 1 << 30)))
+        F.when(F.instr(p, "=") > 0, _decode(_after(p, "=")))
         .otherwise(F.lit("")).alias("v")))
 
 
@@ -152,7 +163,7 @@ def log_search_url(url: Column, starts_at: Column, ends_at: Column, as_of: str =
     head, has_query, query, _, frag = _parts(url)
     before = F.concat(head, F.when(has_query, F.concat(F.lit("?"), query)).otherwise(F.lit("")))
     frag_head = F.substring_index(frag, "?", 1)
-    rest = F.when(F.instr(frag, "?") > 0, F.substring(frag, F.instr(frag, "?") + 1, 1 << 30))
+    rest = F.when(F.instr(frag, "?") > 0, _after(frag, "?"))
     frag_query = F.substring_index(F.coalesce(rest, F.lit("")), "?", 1)
     start = F.date_format(starts_at, ISO_MILLIS)
     end = F.date_format(window_end(ends_at, as_of), ISO_MILLIS)

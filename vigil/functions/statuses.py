@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ACTIVE_STATUSES = ("firing", "suppressed")
-
 
 def normalized_status(raw: Column) -> Column:
     """A raw status is a string or an object with ``state``; ``active`` means firing.
@@ -24,12 +22,9 @@ def payload_time(raw: Column) -> Column:
 
     ``try_cast`` honours offsets, keeps microseconds (dropping further
     digits) and reads the ``0001-01-01T00:00:00Z`` "no end" value as year 1.
+    It would also read a time of day as today's, so a full date is required.
     """
-    return raw.try_cast("timestamp")
-
-
-def is_active(status: Column) -> Column:
-    return status.isin(*ACTIVE_STATUSES)
+    return F.when(raw.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}"), raw.try_cast("timestamp"))
 
 
 def status_group(status: Column) -> Column:

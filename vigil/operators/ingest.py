@@ -14,12 +14,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.statuses import normalized_status, payload_time
 from vigil.functions.text import base_title, payload_tags
-from vigil.sources.schemas import ENVELOPE_SCHEMA
-
-REJECT_REASONS = (
-    "invalid_json", "missing_alerts", "unknown_receiver", "missing_category",
-    "missing_source", "firing_without_start",
-)
+from vigil.sources.schemas import ENVELOPE_SCHEMA, LOOSE_ARRAYS, RAW_ALERT
 
 
 def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -31,15 +26,24 @@ def parse_envelopes(deliveries: DataFrame) -> DataFrame:
     """Adds ``body`` (the parsed envelope), ``json_ok`` and ``alerts_raw``.
 
     ``alerts_raw`` is ``alerts`` for webhooks and ``data`` for snapshots; it is
-    null when the member is absent, null or not an array.  Invalid JSON is told
-    apart from a member of the wrong type by parsing again only the rows that
-    ``from_json`` marked corrupt.
+    null when the member is absent, null or not an array.  Bodies that do not fit
+    the schema are parsed again with the elements as text, so an element that is not
+    an object becomes an alert without values instead of voiding the array.
+
+    ``from_json`` ignores text after the first value.  Wrapped in brackets, a valid
+    body is an array of exactly one element.
     """
     body = F.from_json("payload", ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
     parsed = deliveries.withColumn("body", body)
-    json_ok = F.when(F.col("body._corrupt_record").isNull(), F.lit(True)).otherwise(
-        F.expr("try_parse_json(payload)").isNotNull())
-    alerts_raw = F.when(F.col("kind") == "snapshot", F.col("body.data")).otherwise(F.col("body.alerts"))
+    wrapped = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    json_ok = F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    loose = F.from_json("payload", LOOSE_ARRAYS)
+
+    def listed(name: str) -> Column:
+        elements = F.transform(loose[name], lambda a: F.from_json(a, RAW_ALERT))
+        return F.when(F.col("body._corrupt_record").isNull(), F.col("body")[name]).otherwise(elements)
+
+    alerts_raw = F.when(F.col("kind") == "snapshot", listed("data")).otherwise(listed("alerts"))
     return parsed.withColumn("json_ok", json_ok).withColumn("alerts_raw", alerts_raw)
 
 

@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigil.functions.statuses import payload_time
 from vigil.operators.topics import ALERTS_SLUG, trimmed_integer
 
 HISTORY_FIELD = "prom_alert_history"
 HISTORY_VERSION_FIELD = "prom_alert_history_version"
-HISTORY_SCHEMA = (
-    "struct<alerts:array<struct<id:string,description:string,status:string,datacenter:string,"
-    "starts_at:string,ends_at:string,external_url:string,graph_url:string,logs_url:string,"
-    "grafana_url:string>>>"
+HISTORY_ITEM = (
+    "struct<id:string,description:string,status:string,datacenter:string,starts_at:string,ends_at:string,"
+    "external_url:string,graph_url:string,logs_url:string,grafana_url:string>"
 )
 
 
@@ -52,8 +52,9 @@ def import_legacy_history(topic_fields: DataFrame, topics: DataFrame) -> DataFra
     """Flattens per-topic alert history JSON into alert rows.
 
     A topic qualifies when a history-version field reads as 2, or when it is
-    open and undeleted.  ``alerts`` nested in a struct schema is null unless
-    it is a JSON array, so objects, nulls and cut-off values give nothing.
+    open and undeleted.  ``alerts`` is null unless it is a JSON array, so objects,
+    nulls and cut-off values give nothing.  Elements are parsed one by one, so one that
+    is not an object gives a row without values and leaves the others whole.
     """
     versions = (topic_fields.filter((F.col("name") == HISTORY_VERSION_FIELD)
                                     & (trimmed_integer(F.col("value")) == 2))
@@ -62,26 +63,27 @@ def import_legacy_history(topic_fields: DataFrame, topics: DataFrame) -> DataFra
                   .filter(F.coalesce("v2", F.lit(False)) | (F.col("deleted_at").isNull() & ~F.col("closed")))
                   .select("topic_id"))
     hist = (topic_fields.filter(F.col("name") == HISTORY_FIELD)
-            .select("topic_id", F.from_json("value", HISTORY_SCHEMA).alias("h"))
+            .select("topic_id", F.from_json("value", "alerts array<string>").alias("h"))
             .filter(F.col("h.alerts").isNotNull())
             .join(qualifying, "topic_id", "left_semi"))
-    items = hist.select("topic_id", F.explode("h.alerts").alias("a"))
+    items = (hist.select("topic_id", F.explode("h.alerts").alias("text"))
+             .select("topic_id", F.from_json("text", HISTORY_ITEM).alias("a")))
     return items.select(
         "topic_id", F.col("a.id").alias("identifier"), F.col("a.description").alias("description"),
         F.col("a.status").alias("status"), F.col("a.datacenter").alias("datacenter"),
-        F.col("a.starts_at").try_cast("timestamp").alias("starts_at"),
-        F.col("a.ends_at").try_cast("timestamp").alias("ends_at"),
+        payload_time(F.col("a.starts_at")).alias("starts_at"),
+        payload_time(F.col("a.ends_at")).alias("ends_at"),
         F.col("a.external_url").alias("external_url"), F.col("a.graph_url").alias("graph_url"),
         F.col("a.logs_url").alias("logs_url"), F.col("a.grafana_url").alias("grafana_url"))
 
 
 def receiver_routes(receivers: DataFrame) -> DataFrame:
-    """Each member of a receiver's routing map as a (route, incident) row."""
-    m = F.from_json("topic_map", "map<string,string>")
+    """Each member of a receiver's routing map as a (route, incident) row.  Values keep
+    their JSON type: the text ``"12"`` is no incident id."""
+    m = F.from_json("topic_map", "map<string,variant>")
     rows = receivers.select("receiver_id", F.explode(m).alias("alertname", "value"))
-    return (rows.filter(F.col("value").rlike(r"^-?[0-9]+$"))
-            .select("receiver_id", "alertname", F.col("value").try_cast("bigint").alias("incident_id"))
-            .filter(F.col("incident_id").isNotNull()))
+    return (rows.filter(F.schema_of_variant("value") == "BIGINT")
+            .select("receiver_id", "alertname", F.col("value").cast("bigint").alias("incident_id")))
 
 
 def register_receivers(receivers: DataFrame, categories: DataFrame, groups: DataFrame) -> DataFrame:

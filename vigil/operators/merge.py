@@ -55,10 +55,6 @@ def keep_open(batch: DataFrame, topics: DataFrame) -> DataFrame:
     return batch.join(open_topics(topics), "topic_id", "left_semi")
 
 
-def _differs(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a | b, [~left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def upsert_firing(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Per firing batch key: ``insert``, ``update`` or ``unchanged``, with the
     values the key ends up with (``starts_at`` of the earliest active row)."""

@@ -30,10 +30,6 @@ def bucket_of(order: Column, width: int) -> Column:
     return F.floor(order / F.lit(int(width))).cast("bigint")
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def _rejoin(df: DataFrame, summary: DataFrame, cols: list[str], out_cols: list[str]) -> DataFrame:
     renamed = summary.select(*[F.col(c).alias(f"__k_{c}") for c in cols], *out_cols)
     on = reduce(lambda a, b: a & b, [df[c].eqNullSafe(renamed[f"__k_{c}"]) for c in cols])

@@ -148,7 +148,7 @@ def incident_chains(topics: DataFrame, topic_fields: DataFrame) -> DataFrame:
     n = nodes.count()
     rounds = max(1, (max(n, 1)).bit_length() + 1)
     start = nodes.select("v", F.coalesce("prev", "v").alias("nxt"),
-                         F.when(F.col("prev").isNotNull(), 1).otherwise(0).cast("int").alias("w"),
+                         F.when(F.col("prev").isNotNull(), 1).otherwise(0).cast("bigint").alias("w"),
                          F.col("v").alias("mn"))
     walked = _double(start, rounds)
     has_prev = nodes.select(F.col("v").alias("end"), F.col("prev").isNotNull().alias("end_has_prev"))
@@ -167,7 +167,7 @@ def incident_chains(topics: DataFrame, topic_fields: DataFrame) -> DataFrame:
     to_cycle = flagged.select(
         "v", F.when(F.col("on_cycle").isNull() & F.col("prev").isNotNull(), F.col("prev"))
         .otherwise(F.col("v")).alias("nxt"),
-        F.when(F.col("on_cycle").isNull() & F.col("prev").isNotNull(), 1).otherwise(0).cast("int").alias("w"),
+        F.when(F.col("on_cycle").isNull() & F.col("prev").isNotNull(), 1).otherwise(0).cast("bigint").alias("w"),
         F.col("v").alias("mn"))
     tails = _double(to_cycle, rounds).select("v", F.col("nxt").alias("entry"), F.col("w").alias("tail"))
     # the cycle node whose predecessor is the entry node

@@ -138,7 +138,7 @@ def _suppression_columns(as_of: str, horizon_days: int):
 def _rewritten(spark: SparkSession, data_dir: str, column: str, pattern: str, build, as_of: str) -> DataFrame:
     a = Tables(spark, data_dir).alert_rows
     url = F.col(column)
-    hit = a.filter(url.rlike(pattern) & links.is_absolute_url(url))
+    hit = a.filter(links.matches(url, pattern) & links.is_absolute_url(url))
     return hit.select("id", build(url, F.col("starts_at"), F.col("ends_at"), as_of).alias("url"))
 
 
@@ -156,23 +156,25 @@ def kibana_links(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
     return _rewritten(spark, data_dir, "link_url", pattern, links.log_search_url, as_of)
 
 
-def _link_columns(as_of: str):
+def _link_columns(as_of: str, patterns: dict[str, str | None]):
     def one(col: str):
-        return links.display_link(F.col(col), F.col("starts_at"), F.col("ends_at"), as_of)
+        return links.display_link(F.col(col), F.col("starts_at"), F.col("ends_at"), as_of, **patterns)
     return [one("generator_url").alias("generator_link"), one("link_url").alias("extra_link"),
             link_text(F.col("link_text")).alias("link_text")]
 
 
-def enrich_links(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def enrich_links(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                 **patterns: str | None) -> DataFrame:
+    """Display links of every stored alert; ``patterns`` are those of ``links.display_link``."""
     a = Tables(spark, data_dir).alert_rows
-    return a.select("id", *_link_columns(as_of))
+    return a.select("id", *_link_columns(as_of, patterns))
 
 
 def alert_rows_view(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                    horizon_days: int = SUPPRESSION_HORIZON_DAYS) -> DataFrame:
+                    horizon_days: int = SUPPRESSION_HORIZON_DAYS, **patterns: str | None) -> DataFrame:
     """Every display column of a stored alert in one projection (no joins)."""
     a = Tables(spark, data_dir).alert_rows
-    return a.select("id", "status", "datacenter", "description", *_link_columns(as_of),
+    return a.select("id", "status", "datacenter", "description", *_link_columns(as_of, patterns),
                     time_range(F.col("starts_at"), F.col("ends_at")).alias("range_text"),
                     *_suppression_columns(as_of, horizon_days),
                     digest_line(F.col("identifier"), F.col("datacenter"), F.col("starts_at"),

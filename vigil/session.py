@@ -10,6 +10,7 @@ split at runtime.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,15 +55,17 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and state versions.
 
-    On a cluster this is ``spark.checkpoint.dir``, which must name shared
-    storage.  A local folder is chosen only when the setting is unset, as
-    in tests on one machine.
+    This is ``spark.checkpoint.dir``, which must name storage that all executors
+    share.  Where it is unset, a session on one machine gets a folder of its own; on a
+    cluster the job stops, since executors would not see each other's files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"vigil-ckpt-{uuid.uuid4().hex[:12]}")
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="vigil-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root

@@ -22,6 +22,9 @@ ENVELOPE_SCHEMA = (
     "_corrupt_record string"
 )
 
+#: The same arrays when an element is not an object: each element as its JSON text.
+LOOSE_ARRAYS = "alerts array<string>, data array<string>"
+
 DELIVERIES_SCHEMA = (
     "seq bigint, received_at timestamp, receiver_id string, kind string, payload string"
 )
@@ -29,15 +32,3 @@ DELIVERIES_SCHEMA = (
 CLOSURES_SCHEMA = (
     "seq bigint, closed_at timestamp, receiver_id string, alertname string, closed_by bigint"
 )
-
-EPISODE_COLUMNS = [
-    "incident_id", "external_url", "identifier", "opened_seq", "opened_pos", "status",
-    "datacenter", "description", "starts_at", "ends_at", "generator_url", "link_url",
-    "link_text", "last_suppressed_at",
-]
-
-# Values an observation may overwrite on an active episode; a firing repeat
-# is a change only when one of them differs.
-FIRING_VALUE_COLUMNS = [
-    "status", "datacenter", "description", "ends_at", "generator_url", "link_url", "link_text",
-]

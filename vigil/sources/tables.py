@@ -1,8 +1,7 @@
 """Named tables in a data folder, read with column pruning left to Catalyst.
 
 Each table is one Parquet dataset ``<data_dir>/<name>.parquet``.  Stored
-timestamps are read as ``timestamp`` (UTC instants); the shared ``events``
-table stores ``timestamp_ntz`` and is cast after the session zone is UTC.
+timestamps are read as ``timestamp`` (UTC instants).
 """
 
 from __future__ import annotations
@@ -10,12 +9,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-ALERT_TABLES = (
-    "deliveries", "closures", "receivers", "categories", "forum_users",
-    "forum_groups", "topics", "topic_fields", "alert_rows", "posts",
-)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,8 +36,3 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name)
-
-
-def events_as_utc(events: DataFrame) -> DataFrame:
-    """``events.ts`` is wall-clock UTC stored without a zone; make it an instant."""
-    return events.withColumn("ts", F.col("ts").cast("timestamp"))
