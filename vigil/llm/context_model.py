@@ -176,8 +176,11 @@ def train_model(texts: DataFrame, depth: int = 6, table_bits: int = 24) -> Conte
     parts = grams.repartition(F.shiftright("code", 8 * (depth - 1)))
 
     def read(batches) -> list[Level]:
-        table = pa.Table.from_batches(list(batches))
-        return subtrees(table["code"].to_numpy().view("u8"), table["n"].to_numpy(), depth) if len(table) else []
+        found = [b for b in batches if len(b)]
+        if not found:
+            return []
+        table = pa.Table.from_batches(found)
+        return subtrees(table["code"].to_numpy().view("u8"), table["n"].to_numpy(), depth)
 
     def weigh_part(batches):
         for last in read(batches)[-1:]:

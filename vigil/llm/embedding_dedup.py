@@ -99,9 +99,10 @@ def neighbours_of_neighbours(vectors: DataFrame, lists: DataFrame, neighbours: i
                 .repartition("middle").sortWithinPartitions("middle"))
 
     def meet(batches):
-        table = pa.Table.from_batches(list(batches))
-        if not len(table):
+        full = [b for b in batches if len(b)]
+        if not full:
             return
+        table = pa.Table.from_batches(full)
         middle, ids, rows = table["middle"].to_numpy(), table["id"].to_numpy(), unit_rows(table["vector"])
         found, edges = [], [0, *(np.flatnonzero(np.diff(middle)) + 1).tolist(), len(middle)]
         for lo, hi in zip(edges, edges[1:]):

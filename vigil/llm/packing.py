@@ -88,7 +88,7 @@ def best_fit(sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 def top_up(size: np.ndarray, window: np.ndarray, offset: np.ndarray,
            width: int) -> list[tuple[int, int, int, int, int]]:
     """Pieces ``(item, start, size, window, offset)`` once the emptiest windows are cut up
-    to fill the gaps of the others; at most one window then has padding."""
+    to fill the gaps of the others; less than one window's room then stays empty."""
     if not len(size):
         return []
     used = np.bincount(window, weights=size).astype("i8")
