@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from vigil.operators import ingest
 from vigil.plans.replay import AlertLog, ReplaySettings
+from vigil.session import materialize
 from vigil.sources.tables import Tables
+from vigil.sources.versions import publish
 
 OBS_COLUMNS = ["external_url", "alertname", "identifier", "status", "datacenter", "description", "starts_at",
                "ends_at", "generator_url", "link_url", "link_text"]
@@ -23,17 +25,29 @@ def alert_log(spark: SparkSession, data_dir: str, **settings) -> AlertLog:
                     ReplaySettings(**settings))
 
 
-def ingest_webhooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One validated row per alert of each accepted webhook."""
+def ingest_webhooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One validated row per alert of each accepted webhook.
+
+    Writes the tables ``observations`` (these rows) and ``quarantine`` (rejected
+    webhooks with the reason).
+    """
     log = alert_log(spark, data_dir)
-    return log.webhook_rows.select("seq", "pos", "receiver_id", "received_at", "envelope_status",
+    rows = log.webhook_rows.select("seq", "pos", "receiver_id", "received_at", "envelope_status",
                                    "group_alertname", *OBS_COLUMNS)
+    rejected = ingest.rejects(log.validated).filter(F.col("kind") == "webhook")
+    return publish(spark, {"observations": rows, "quarantine": rejected}, out_dir)["observations"]
+
 
+def ingest_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per listed alert of each accepted snapshot, plus a header row for an empty one.
 
-def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per listed alert of each accepted snapshot, plus a header row for an empty one."""
+    Writes the tables ``observations`` (these rows) and ``quarantine`` (rejected
+    snapshots with the reason).
+    """
     log = alert_log(spark, data_dir)
-    return log.snapshot_rows.select("seq", "pos", "receiver_id", "received_at", *OBS_COLUMNS)
+    rows = log.snapshot_rows.select("seq", "pos", "receiver_id", "received_at", *OBS_COLUMNS)
+    rejected = ingest.rejects(log.validated).filter(F.col("kind") == "snapshot")
+    return publish(spark, {"observations": rows, "quarantine": rejected}, out_dir)["observations"]
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +91,18 @@ def dedupe_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.col("k.status").alias("status"))
 
 
+def _webhook_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted webhooks, parsed in one pass: a single reader needs no written copy."""
+    t = Tables(spark, data_dir)
+    return ingest.webhook_headers(ingest.validate(t.deliveries, t.receivers, t.categories))
+
+
 def base_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alert_log(spark, data_dir).headers.select("seq", "base_title")
+    return _webhook_headers(spark, data_dir).select("seq", "base_title")
 
 
 def payload_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alert_log(spark, data_dir).headers.select("seq", "tags")
+    return _webhook_headers(spark, data_dir).select("seq", "tags")
 
 
 def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,10 +141,21 @@ def route_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_log(spark, data_dir).snapshot_routed.select("seq", "pos", "alertname", "incident_id")
 
 
-def open_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alert_log(spark, data_dir).incident_base.select(
+def current_routes(incidents: DataFrame) -> DataFrame:
+    """Each route with the incident it points at: the last one opened."""
+    return incidents.groupBy("receiver_id", "alertname").agg(F.max("incident_id").alias("incident_id"))
+
+
+def open_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per incident an accepted webhook opened.
+
+    Writes the tables ``incidents`` (these rows) and ``routes``, each route repointed to
+    its last incident.
+    """
+    opened = materialize(alert_log(spark, data_dir).incident_base.select(
         "incident_id", "receiver_id", "alertname", "category_id", "created_at", "base_title", "topic_body",
-        "first_firing", "first_title", "first_tags", "previous_incident_id")
+        "first_firing", "first_title", "first_tags", "previous_incident_id"))
+    return publish(spark, {"incidents": opened, "routes": current_routes(opened)}, out_dir)["incidents"]
 
 
 def link_previous_incident(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,12 +204,16 @@ def throttle_bumps(spark: SparkSession, data_dir: str, bump_seconds: float = 300
     return alert_log(spark, data_dir, bump_seconds=bump_seconds).bumps
 
 
-def incident_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alert_log(spark, data_dir).change_feed
+def incident_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One change event per delivery and incident it affected, also written as table ``changes``."""
+    return publish(spark, {"changes": alert_log(spark, data_dir).change_feed}, out_dir)["changes"]
 
 
-def replay_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alert_log(spark, data_dir).final_incidents
+def replay_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     enable_assign: bool = True) -> DataFrame:
+    """The final state of every incident, written as table ``incidents`` beside ``routes``."""
+    final = materialize(alert_log(spark, data_dir, enable_assign=enable_assign).final_incidents)
+    return publish(spark, {"incidents": final, "routes": current_routes(final)}, out_dir)["incidents"]
 
 
 def closed_incidents_still_firing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ class ReplaySettings:
     enable_assign: bool = True
     base_url: str = DEFAULT_BASE_URL
     with_snapshots: bool = True
-    buckets: int = 64
+    rows_per_bucket: int = 100_000
+    buckets: int | None = None
 
 
 class AlertLog:
@@ -72,11 +73,12 @@ class AlertLog:
 
     @cached_property
     def widths(self) -> tuple[int, int]:
-        """Bucket widths (seq units, microseconds) giving about ``buckets`` buckets."""
+        """Bucket widths (seq units, microseconds).  Buckets hold about ``rows_per_bucket``
+        log entries, and there are 64 at least; results do not depend on their number."""
         r = (self.deliveries.select("seq", F.unix_micros("received_at").alias("t"))
              .unionByName(self.closures.select("seq", F.unix_micros("closed_at").alias("t")))
-             .agg(F.min("seq"), F.max("seq"), F.min("t"), F.max("t")).first())
-        n = max(1, int(self.s.buckets))
+             .agg(F.min("seq"), F.max("seq"), F.min("t"), F.max("t"), F.count("*")).first())
+        n = self.s.buckets or max(64, r[4] // self.s.rows_per_bucket)
         seq_w = max(1, ((r[1] or 0) - (r[0] or 0)) // n + 1)
         t_w = max(1, ((r[3] or 0) - (r[2] or 0)) // n + 1)
         return int(seq_w), int(t_w)
@@ -91,7 +93,7 @@ class AlertLog:
 
     @cached_property
     def spans(self) -> DataFrame:
-        return materialize(routing.route_spans(self.headers, self.closures, self._probes, self.widths[0]))
+        return routing.route_spans(self.headers, self.closures, self._probes, self.widths[0])
 
     @cached_property
     def creates(self) -> DataFrame:

@@ -16,7 +16,9 @@ from vigil.functions import links
 from vigil.functions.text import DEFAULT_BASE_URL, digest_line, link_text, time_range
 from vigil.operators import maintenance, merge, reports, topics
 from vigil.plans.replay import AlertLog, ReplaySettings
+from vigil.session import scratch_path
 from vigil.sources.tables import Tables
+from vigil.sources.versions import publish
 
 DEFAULT_AS_OF = links.DEFAULT_AS_OF
 SUPPRESSION_HORIZON_DAYS = 90
@@ -106,8 +108,12 @@ def incident_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.full_report(Tables(spark, data_dir).alert_rows)
 
 
-def export_alert_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.export_alert_data(Tables(spark, data_dir).alert_rows)
+def export_alert_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each incident's alerts as one JSON array, also written as a folder of JSON records."""
+    exported = reports.export_alert_data(Tables(spark, data_dir).alert_rows)
+    path = out_dir or scratch_path(spark, "export")
+    exported.write.json(path)
+    return spark.read.schema(exported.schema).json(path)
 
 
 # ----- display columns and links ----------------------------------------
@@ -193,32 +199,57 @@ def backfill_link_columns(spark: SparkSession, data_dir: str) -> DataFrame:
                                                        "last_suppressed_at")
 
 
-def migrate_legacy_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return maintenance.migrate_alerts(Tables(spark, data_dir).alert_rows)
+def migrate_legacy_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The alert dump in the current schema, written as a new version of table ``alerts``."""
+    return publish(spark, {"alerts": maintenance.migrate_alerts(Tables(spark, data_dir).alert_rows)}, out_dir)["alerts"]
 
 
-def import_legacy_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_legacy_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Alert rows from the topics' history fields.
+
+    Writes a new version of table ``alerts``: the stored rows and the imported ones,
+    which have no id yet.
+    """
     t = Tables(spark, data_dir)
-    return maintenance.import_legacy_history(t.topic_fields, t.topics)
+    imported = maintenance.import_legacy_history(t.topic_fields, t.topics)
+    publish(spark, {"alerts": t.alert_rows.unionByName(imported, allowMissingColumns=True)}, out_dir)
+    return imported
 
 
 def receiver_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.receiver_routes(Tables(spark, data_dir).receivers)
 
 
-def register_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_receivers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether each registration is accepted, and why not.
+
+    Writes the tables ``receivers`` (accepted ones, with an empty routing map) and ``rejected``.
+    """
     t = Tables(spark, data_dir)
-    return maintenance.register_receivers(t.receivers, t.categories, t.forum_groups).select(
-        "receiver_id", "accepted", "reason")
+    checked = maintenance.register_receivers(t.receivers, t.categories, t.forum_groups)
+    publish(spark, {
+        "receivers": checked.filter("accepted").select(
+            "receiver_id", "category_id", "assignee_group_id", "created_at", "created_by", F.lit("{}").alias("topic_map")),
+        "rejected": checked.filter("not accepted").select("receiver_id", "reason")}, out_dir)
+    return checked.select("receiver_id", "accepted", "reason")
+
 
+def prune_receivers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Receivers removed with their category or group.
 
-def prune_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    Writes the tables ``receivers`` and ``routes`` without the removed ones.
+    """
     t = Tables(spark, data_dir)
-    return maintenance.prune_receivers(t.receivers, t.categories, t.forum_groups)
+    removed = maintenance.prune_receivers(t.receivers, t.categories, t.forum_groups)
+    left = t.receivers.join(removed, "receiver_id", "left_anti")
+    publish(spark, {"receivers": left, "routes": maintenance.receiver_routes(left)}, out_dir)
+    return removed
 
 
-def prune_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def prune_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Alert rows of destroyed topics.  Writes the remaining ones as a new version of table ``alerts``."""
     t = Tables(spark, data_dir)
+    publish(spark, {"alerts": t.alert_rows.join(t.topics.select("topic_id"), "topic_id", "left_semi")}, out_dir)
     return maintenance.prune_alerts(t.alert_rows, t.topics)
 
 

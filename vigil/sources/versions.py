@@ -13,6 +13,8 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vigil.session import scratch_path
+
 MARKER = "_COMMITTED"
 
 
@@ -67,6 +69,18 @@ def read_version_table(spark: SparkSession, root: str, version: int, name: str)
     return spark.read.parquet(f"{version_path(root, version)}/{name}")
 
 
+def publish(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str | None = None) -> dict[str, DataFrame]:
+    """Write ``tables`` as the next version of ``out_dir`` and return them as read back.
+
+    Earlier versions and the input stay as they are.  Without ``out_dir`` the version
+    goes to a new folder beside the checkpoints.
+    """
+    root = out_dir or scratch_path(spark, "published")
+    version = (latest_version(spark, root) or 0) + 1
+    write_version(spark, root, version, tables, {"tables": sorted(tables)})
+    return {name: read_version_table(spark, root, version, name) for name in tables}
+
+
 def latest_version(spark: SparkSession, root: str) -> int | None:
     v = committed_versions(spark, root)
     return v[-1] if v else None
