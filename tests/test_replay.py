@@ -1,9 +1,11 @@
 """The whole-log replay against the sequential model, on small tables and on
 the odd copy (nulls, repeated rows and keys)."""
 
+from collections import Counter
+
 import pytest
 
-from tests.alert_model import Model
+from tests.alert_model import Model, read
 from tests.helpers import assert_same, rows
 from vigil.plans import log_jobs
 
@@ -125,3 +127,40 @@ def test_firing_now(model, log):
         if i.closed_at is None and n > 0:
             want.append(dict(incident_id=i.incident_id, title=i.title, firing_count=n))
     assert_same(got, want, ["incident_id"], ["title", "firing_count"])
+
+
+def test_final_incidents(model, log):
+    got = rows(log.final_incidents)
+    cols = ["receiver_id", "alertname", "category_id", "created_at", "closed_at", "base_title", "topic_body", "title",
+            "tags", "firing_count", "previous_incident_id"]
+    want = [{c: getattr(i, c) for c in ["incident_id", *cols]} for i in model.incidents.values()]
+    assert_same(got, want, ["incident_id"], cols)
+
+
+def test_closed_while_firing(spark, data_dir, model):
+    firing = Counter(e.incident_id for e in model.episodes if e.status == "firing")
+    want = [dict(incident_id=i.incident_id, closed_at=i.closed_at, firing_count=firing[i.incident_id])
+            for i in model.incidents.values() if i.closed_at is not None and firing[i.incident_id]]
+    assert_same(rows(log_jobs.closed_incidents_still_firing(spark, data_dir)), want, ["incident_id"],
+                ["closed_at", "firing_count"])
+
+
+def test_unmatched_assignees(spark, data_dir, model):
+    known = {("user", r["username"].lower()) for r in read(data_dir, "forum_users")}
+    known |= {("group", r["name"].lower()) for r in read(data_dir, "forum_groups")}
+    bodies = {d.seq: d.body for d in model.deliveries}
+    found, every = {}, Counter(i.receiver_id for i in model.incidents.values())
+    for i in model.incidents.values():
+        notes = bodies[i.incident_id].get("commonAnnotations") or {}
+        for kind, field in (("user", "topic_assignee"), ("group", "topic_group_assignee")):
+            if notes.get(field) is not None:
+                if (kind, notes[field].lower()) not in known:
+                    found.setdefault((i.receiver_id, kind, notes[field].lower()), []).append(i.incident_id)
+                break
+    left = Counter()
+    for (receiver, _, _), ids in found.items():
+        left[receiver] += len(ids)
+    want = [dict(receiver_id=r, assignee_type=k, name=n, incidents=len(ids), last_incident_id=max(ids),
+                 receiver_unmatched=left[r], receiver_incidents=every[r]) for (r, k, n), ids in found.items()]
+    assert_same(rows(log_jobs.incident_assignment_audit(spark, data_dir)), want, ["receiver_id", "assignee_type", "name"],
+                ["incidents", "last_incident_id", "receiver_unmatched", "receiver_incidents"])

@@ -6,15 +6,19 @@ arguments carry the thresholds, with the defaults the receiver uses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import ingest
+from vigil.operators.ordered import bucket_of, running_sum
 from vigil.plans.replay import AlertLog, ReplaySettings
 from vigil.session import materialize
 from vigil.sources.tables import Tables
 from vigil.sources.versions import publish
 
+#: Log entries that one task scans together when copies of a body are counted.
+AUDIT_BUCKET = 100_000
+
 OBS_COLUMNS = ["external_url", "alertname", "identifier", "status", "datacenter", "description", "starts_at",
                "ends_at", "generator_url", "link_url", "link_text"]
 
@@ -108,16 +112,17 @@ def payload_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries whose receiver, kind and body repeat an earlier delivery.
 
-    Bodies are grouped by a 128-bit digest pair and compared exactly within
-    the group, so equal bodies never go unnoticed and long bodies are not
-    shuffled twice.
+    Bodies are told apart by length and SHA-256, so only narrow rows are shuffled.  Copies
+    are counted by the bucketed scan, since a receiver may send one body without end.
     """
     t = Tables(spark, data_dir)
-    d = ingest.distinct_deliveries(t.deliveries).select("seq", "receiver_id", "kind", "payload")
-    d = d.withColumn("h1", F.xxhash64("receiver_id", "kind", "payload")).withColumn("h2", F.sha2("payload", 256))
-    w = Window.partitionBy("h1", "h2", "receiver_id", "kind", "payload").orderBy("seq")
-    out = (d.withColumn("first_seq", F.first("seq").over(w)).withColumn("copies", F.row_number().over(w)))
-    return out.filter(F.col("copies") > 1).select("seq", "first_seq", F.col("copies").cast("bigint"))
+    body = ["receiver_id", "kind", "size", "digest"]
+    d = ingest.distinct_deliveries(t.deliveries).select(
+        "seq", "receiver_id", "kind", F.length("payload").alias("size"), F.sha2("payload", 256).alias("digest"),
+        F.lit(1).alias("one"), bucket_of(F.col("seq"), AUDIT_BUCKET).alias("bucket"))
+    counted = running_sum(d, body, ["seq"], "one", "copies", "bucket").filter("copies > 1")
+    first = d.groupBy(*body).agg(F.min("seq").alias("first_seq"))
+    return counted.join(first, body).select("seq", "first_seq", F.col("copies").cast("bigint"))
 
 
 def approx_distinct_alert_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +172,29 @@ def assign_incidents(spark: SparkSession, data_dir: str, enable_assign: bool = T
     return alert_log(spark, data_dir, enable_assign=enable_assign).assignments()
 
 
+def incident_assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assignee names that matched nobody, per receiver, with how many incidents they left unassigned."""
+    t, lower = Tables(spark, data_dir), F.lower
+    incidents = alert_log(spark, data_dir).incident_base.select(
+        "incident_id", "receiver_id",
+        F.when(F.col("topic_assignee").isNotNull(), "user").when(F.col("topic_group_assignee").isNotNull(), "group")
+        .alias("assignee_type"),
+        lower(F.coalesce("topic_assignee", "topic_group_assignee")).alias("name"))
+    known = (t.forum_users.select(F.lit("user").alias("assignee_type"), lower("username").alias("name"))
+             .unionByName(t.forum_groups.select(F.lit("group").alias("assignee_type"), lower("name").alias("name")))
+             .distinct().withColumn("known", F.lit(True)))
+    checked = (incidents.join(known, ["assignee_type", "name"], "left")
+               .withColumn("unmatched", F.col("name").isNotNull() & F.col("known").isNull()))
+    names = (checked.groupBy("receiver_id", "assignee_type", "name")
+             .agg(F.count_if("unmatched").alias("incidents"), F.max("incident_id").alias("last_incident_id"),
+                  F.count("*").alias("all")))
+    receivers = names.groupBy("receiver_id").agg(F.sum("incidents").alias("receiver_unmatched"),
+                                                 F.sum("all").alias("receiver_incidents"))
+    return (names.filter("incidents > 0").join(receivers, "receiver_id")
+            .select("receiver_id", "assignee_type", "name", "incidents", "last_incident_id", "receiver_unmatched",
+                    "receiver_incidents"))
+
+
 # ----- replay -----------------------------------------------------------
 EPISODE_OUT = ["incident_id", "external_url", "identifier", "opened_seq", "opened_pos", "status", "datacenter",
                "description", "starts_at", "ends_at", "generator_url", "link_url", "link_text", "last_suppressed_at"]
