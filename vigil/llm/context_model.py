@@ -24,6 +24,7 @@ an empty training table every decision has probability one half.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -170,10 +171,15 @@ def slots(key: np.ndarray, depth: int, bits: int) -> tuple[np.ndarray, np.ndarra
     return (h >> np.uint64(64 - bits)).astype("i8"), (h % np.uint64(65_535) + np.uint64(1)).astype("u2")
 
 
-def train_model(texts: DataFrame, depth: int = 6, table_bits: int = 24) -> ContextModel:
-    """Learn from the first column of ``texts``, with contexts of 2 to 6 bytes.  The table has ``2 ** table_bits`` slots of four bytes."""
+def train_model(texts: DataFrame, depth: int = 6, table_bits: int = 24,
+                part_strings: int = 100_000) -> ContextModel:
+    """Learn from the first column of ``texts``, with contexts of 2 to 6 bytes.
+
+    The table has ``2 ** table_bits`` slots of four bytes.  A task weighs about
+    ``part_strings`` strings.
+    """
     grams = materialize(count_strings(texts, depth))
-    parts = grams.repartition(F.shiftright("code", 8 * (depth - 1)))
+    parts = grams.repartition(max(1, math.ceil(grams.count() / part_strings)), F.shiftright("code", 8 * (depth - 1)))
 
     def read(batches) -> list[Level]:
         found = [b for b in batches if len(b)]
