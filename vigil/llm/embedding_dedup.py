@@ -36,6 +36,8 @@ _PAIR = "a long, b long, cosine double"
 def unit_rows(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Vectors of equal length as rows of length 1."""
     flat = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    if not len(flat):
+        return np.zeros((0, 1))
     rows = flat.flatten().to_numpy(zero_copy_only=False).astype("f8").reshape(len(flat), -1)
     top = np.abs(rows).max(axis=1, keepdims=True)  # first, so that squares stay in range
     rows = rows / top
