@@ -119,7 +119,8 @@ def list_incidents(topics: DataFrame, alerts: DataFrame, receivers: DataFrame) -
 def _double(nodes: DataFrame, rounds: int) -> DataFrame:
     """Pointer doubling over ``(v, nxt, w, mn)``: after ``k`` rounds ``nxt`` is
     the node ``2^k`` steps ahead (walks stop at nodes pointing to themselves),
-    ``w`` the steps taken and ``mn`` the smallest node passed."""
+    ``w`` the steps taken and ``mn`` the smallest node passed.  It ends early once
+    every walk has stopped."""
     from vigil.session import materialize
     cur = nodes
     for _ in range(rounds):
@@ -127,7 +128,9 @@ def _double(nodes: DataFrame, rounds: int) -> DataFrame:
                            F.col("mn").alias("a_mn"))
         cur = materialize(cur.join(ahead, cur["nxt"] == ahead["a_v"])
                           .select("v", F.col("a_nxt").alias("nxt"), (F.col("w") + F.col("a_w")).alias("w"),
-                                  F.least("mn", "a_mn").alias("mn")))
+                                  F.least("mn", "a_mn").alias("mn"), (F.col("a_w") > 0).alias("moved")))
+        if cur.filter("moved").isEmpty():
+            break
     return cur
 
 
