@@ -175,7 +175,7 @@ def train_model(texts: DataFrame, depth: int = 6, table_bits: int = 24,
                 part_strings: int = 100_000) -> ContextModel:
     """Learn from the first column of ``texts``, with contexts of 2 to 6 bytes.
 
-    The table has ``2 ** table_bits`` slots of four bytes.  A task weighs about
+    The table has ``2 ** table_bits`` slots of four bytes, 24 bits at most.  A task weighs about
     ``part_strings`` strings.
     """
     grams = materialize(count_strings(texts, depth))
@@ -214,21 +214,24 @@ def train_model(texts: DataFrame, depth: int = 6, table_bits: int = 24,
         up = (levels[-1].key >> np.uint64(8)).astype("i8")
         for i, (level, s, r) in enumerate(descend(levels, sure[up], left[up], True)):
             slot, check = slots(level.key, i + 2, table_bits)
-            columns = (slot, check.astype("i4"), log_odds(s, r), (level.zeros + level.ones).astype("i8"))
-            for at in range(0, len(slot), 1 << 18):
-                yield pa.RecordBatch.from_arrays([pa.array(c[at:at + (1 << 18)]) for c in columns],
-                                                 ["slot", "check", "odds", "n"])
+            # One number per context: 24 bits of slot, 8 of frequency (in steps of 9 %), 16 each of check and odds.
+            seen = np.minimum(8 * np.log2(level.zeros + level.ones), 255).astype("i8")
+            entry = np.sort(slot << 40 | seen << 32 | check.astype("i8") << 16 | log_odds(s, r).view("u2"))
+            for at in range(0, len(entry), 1 << 18):
+                yield pa.RecordBatch.from_arrays([pa.array(entry[at:at + (1 << 18)])], ["entry"])
 
     def fill(table: pa.Table) -> pa.Table:
-        slot, check, odds, n = (table[c].to_numpy() for c in ("slot", "check", "odds", "n"))
-        order = np.lexsort((check, n))  # the most frequent context comes last and stays
-        at = slot[order] & ((1 << _SLICE_BITS) - 1)
-        checks, values = np.zeros(1 << _SLICE_BITS, "u2"), np.zeros(1 << _SLICE_BITS, "i2")
-        checks[at], values[at] = check[order], odds[order]
-        return pa.table({"slice": [int(slot[0]) >> _SLICE_BITS], "check": [checks.tobytes()], "odds": [values.tobytes()]})
-
-    slices = (parts.mapInArrow(predict_part, "slot long, check int, odds short, n long")
-              .groupBy(F.shiftright("slot", _SLICE_BITS)).applyInArrow(fill, "slice long, check binary, odds binary"))
+        entry = table["entry"].to_numpy()
+        at = entry >> 40 & ((1 << _SLICE_BITS) - 1)
+        checks, values = np.zeros(1 << _SLICE_BITS, "u2"), np.zeros(1 << _SLICE_BITS, "u2")
+        checks[at], values[at] = entry >> 16 & 65_535, entry & 65_535
+        return pa.table({"slice": [table["slice"][0].as_py()], "check": [checks.tobytes()], "odds": [values.tobytes()]})
+
+    # The most frequent context of a slot stays, so a slice has no more rows than slots.
+    slices = (parts.mapInArrow(predict_part, "entry long")
+              .withColumn("slice", F.shiftrightunsigned("entry", 40 + _SLICE_BITS)).repartition("slice")
+              .groupBy("slice", F.shiftrightunsigned("entry", 40).alias("slot")).agg(F.max("entry").alias("entry"))
+              .groupBy("slice").applyInArrow(fill, "slice long, check binary, odds binary"))
     check, odds = np.zeros(1 << table_bits, "u2"), np.zeros(1 << table_bits, "i2")
     for row in slices.toLocalIterator():
         part = slice(row["slice"] << _SLICE_BITS, (row["slice"] + 1) << _SLICE_BITS)
