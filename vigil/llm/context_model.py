@@ -36,8 +36,8 @@ from pyspark.sql import functions as F
 from vigil.llm.shingles import scramble
 from vigil.session import materialize
 
-_CHUNK = 1 << 22
-_SLICE_BITS = 16
+_CHUNK = 1 << 21
+_SLICE_BITS = 12
 #: Log-odds are stored in units of 1/1000.
 _ODDS = 1000.0
 
@@ -84,14 +84,20 @@ def count_strings(texts: DataFrame, depth: int) -> DataFrame:
             waiting += [np.unique(c, return_counts=True) for _, c, _ in strings(b.column(0).to_pylist(), depth)]
             if sum(len(c) for c, _ in waiting) > _CHUNK:
                 codes, counts, waiting = *add_up([(codes, counts), *waiting]), []
-        codes, counts = add_up([(codes, counts), *waiting])
-        for at in range(0, len(codes), 1 << 18):
-            yield pa.RecordBatch.from_arrays([pa.array(codes[at:at + (1 << 18)].view("i8")),
-                                              pa.array(counts[at:at + (1 << 18)])], ["code", "n"])
+            if len(codes) > 4 * _CHUNK:  # Spark adds up what a task sends in parts
+                yield from in_batches(codes, counts)
+                codes, counts = codes[:0], counts[:0]
+        yield from in_batches(*add_up([(codes, counts), *waiting]))
 
     return texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
+def in_batches(codes: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for at in range(0, len(codes), 1 << 18):
+        yield pa.RecordBatch.from_arrays([pa.array(codes[at:at + (1 << 18)].view("i8")),
+                                          pa.array(counts[at:at + (1 << 18)])], ["code", "n"])
+
+
 def add_up(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     codes, place = np.unique(np.concatenate([c for c, _ in counted]), return_inverse=True)
     return codes, np.bincount(place, np.concatenate([n for _, n in counted]), len(codes)).astype("i8")
