@@ -87,3 +87,6 @@ def test_daily_versions_written_once(spark, data_root):
     assert_same(rows(alerts), rows(final), ["incident_id", "external_url", "identifier", "opened_seq"], ["status"])
     marker = versions.read_marker(spark, root, last)
     assert marker["version_date"] == "2026-03-30" and marker["last_seq"] is not None
+    before = versions.read_marker(spark, root, 20260329)["last_seq"]
+    incidents = versions.read_version_table(spark, root, 20260329, "incidents")
+    assert incidents.filter(f"closed_seq > {before} OR closed != (closed_at IS NOT NULL)").isEmpty()
