@@ -124,6 +124,20 @@ def test_near_duplicate_vectors(spark):
     assert [x["n_links"] for x in sorted(got)] == [*linked.sum(axis=1).tolist(), *[0] * len(odd)]
 
 
+def test_groups_of_copies_link_with_each_other(spark):
+    """Each group has more members than a neighbour list holds, so its lists are full of its own."""
+    r = np.random.default_rng(6)
+    base, side = np.linalg.qr(r.standard_normal((16, 4)))[0].T.reshape(2, 2, 16)
+    other = 0.92 * base + np.sqrt(1 - 0.92 ** 2) * side
+    equal = np.repeat([base[0], other[0]], 20, axis=0)
+    close = np.repeat([base[1], other[1]], 20, axis=0) + 1e-4 * r.standard_normal((40, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate([equal, close]))],
+                                  "vec_id long, embedding array<float>")
+    got = sorted(embedding_dedup.near_duplicate_vectors(table).collect())
+    assert [(x["n_links"], x["component_id"]) for x in got] == [(39, 0)] * 40 + [(39, 40)] * 40
+    assert [x["vec_id"] for x in got if x["kept"]] == [0, 40]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert near_dedup.near_duplicates(docs).count() == 0

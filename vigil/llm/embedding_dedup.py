@@ -1,15 +1,17 @@
 """Near-duplicate embeddings by NN-descent.
 
-1. Random hyperplanes deal the vectors into buckets, once for each of several tables;
+1. Equal vectors are collapsed into one that counts its copies.
+2. Random hyperplanes deal the vectors into buckets, once for each of several tables;
    the best partners within a bucket seed each vector's neighbour list.
-2. NN-descent: whoever shares a neighbour is compared, and the lists keep the best
+3. NN-descent: whoever shares a neighbour is compared, and the lists keep the best
    partners, until a round finds no new link.
-3. Links (cosine of ``threshold`` or more) give connected components.  A list full of
-   links is saturated and may miss some, so it is enlarged to all of its component:
-   members are compared in blocks, each pair of blocks in one task, and only
-   counts leave the task.
-4. An audit compares a sample of vectors with all others.  While it finds less than
-   ``recall`` of their links, more tables are added.
+4. Links (cosine of ``threshold`` or more) give connected components.  A list may be full of
+   its own component, so steps 2 and 3 are repeated with new tables and partners from
+   other components only, until no new link joins two components.
+5. All links within a component are counted: members are compared in blocks, each pair of
+   blocks in one task, and only counts leave the task.
+6. An audit compares a sample of vectors with all others.  While less than ``recall`` of
+   their links were found, the search goes on with more tables.
 
 Defined results: cosines are computed in double precision; a vector that is null, zero,
 of another length than most, or holds null or non-finite components links with nothing;
@@ -44,14 +46,17 @@ def unit_rows(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def best_partners(ids: np.ndarray, rows: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """``(a, b, cosine)`` of each vector's ``most`` best partners among the others."""
+def best_partners(ids: np.ndarray, rows: np.ndarray, own: np.ndarray,
+                  most: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``(a, b, cosine)`` of each vector's ``most`` best partners outside its component ``own``."""
     most = min(most, len(ids) - 1)
     for at in range(0, len(ids) if most > 0 else 0, 512):
         cosine = rows[at:at + 512] @ rows.T
-        cosine[np.arange(len(cosine)), at + np.arange(len(cosine))] = -2
+        cosine[own[at:at + 512, None] == own] = -2
         best = np.argpartition(-cosine, most - 1, axis=1)[:, :most]
-        yield np.repeat(ids[at:at + 512], most), ids[best].ravel(), np.take_along_axis(cosine, best, 1).ravel()
+        cosine = np.take_along_axis(cosine, best, 1)
+        outside = cosine > -1.5
+        yield np.repeat(ids[at:at + 512], outside.sum(axis=1)), ids[best[outside]], cosine[outside]
 
 
 def to_pairs(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Table:
@@ -60,26 +65,28 @@ def to_pairs(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Table
 
 
 def seed_pairs(vectors: DataFrame, n: int, size: int, tables: range, neighbours: int) -> DataFrame:
-    """Best partners within the buckets of the given tables.  A bucket holds some hundred
-    vectors; a larger one is dealt into blocks, differently in each table."""
+    """Best partners outside the own component within the buckets of the given tables.  A bucket
+    holds some hundred vectors; a larger one is dealt into blocks, differently in each table."""
     bits = max(0, math.ceil(math.log2(max(n, 1) / 256)))
     planes = {t: np.random.default_rng([size, t]).standard_normal((size, bits)) for t in tables}
 
     def deal(batches):
         for b in batches:
             if len(b):
-                rows = unit_rows(b.column(1))
+                rows = unit_rows(b.column(2))
                 keys = np.stack([(rows @ p > 0) @ (1 << np.arange(bits)) for p in planes.values()], axis=1)
                 yield pa.RecordBatch.from_arrays([*b.columns, pa.array(keys.astype("i8").tolist(), pa.list_(pa.int64()))],
-                                                 ["id", "vector", "keys"])
+                                                 ["id", "component", "vector", "keys"])
 
     kind = vectors.schema["vector"].dataType.simpleString()
-    dealt = (vectors.mapInArrow(deal, f"id long, vector {kind}, keys array<long>")
-             .select("id", "vector", F.posexplode("keys").alias("at", "key")))
+    dealt = (vectors.select("id", "component", "vector")
+             .mapInArrow(deal, f"id long, component long, vector {kind}, keys array<long>")
+             .select("id", "component", "vector", F.posexplode("keys").alias("at", "key")))
     sizes = dealt.groupBy("at", "key").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
 
     def seed(table: pa.Table) -> pa.Table:
-        return to_pairs(list(best_partners(table["id"].to_numpy(), unit_rows(table["vector"]), neighbours)))
+        return to_pairs(list(best_partners(table["id"].to_numpy(), unit_rows(table["vector"]),
+                                           table["component"].to_numpy(), neighbours)))
 
     return (dealt.join(sizes, ["at", "key"])
             .withColumn("block", F.pmod(F.xxhash64("id", "at"), F.col("blocks")))
@@ -93,8 +100,8 @@ def keep_best(pairs: DataFrame, neighbours: int) -> DataFrame:
 
 
 def neighbours_of_neighbours(vectors: DataFrame, lists: DataFrame, neighbours: int) -> DataFrame:
-    """Best partners among the vectors that share a neighbour.  Of the many vectors that may
-    list one neighbour, the closest take part."""
+    """Best partners outside the own component among the vectors that share a neighbour.  Of the
+    many vectors that may list one neighbour, the closest take part."""
     ways = keep_best(lists.unionByName(lists.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine")),
                      2 * neighbours)
     gathered = (ways.select(F.col("a").alias("middle"), F.col("b").alias("id")).join(vectors, "id")
@@ -105,17 +112,19 @@ def neighbours_of_neighbours(vectors: DataFrame, lists: DataFrame, neighbours: i
         if not full:
             return
         table = pa.Table.from_batches(full)
-        middle, ids, rows = table["middle"].to_numpy(), table["id"].to_numpy(), unit_rows(table["vector"])
+        middle, ids, own = (table[c].to_numpy() for c in ("middle", "id", "component"))
+        rows = unit_rows(table["vector"])
         found, edges = [], [0, *(np.flatnonzero(np.diff(middle)) + 1).tolist(), len(middle)]
         for lo, hi in zip(edges, edges[1:]):
-            found.extend(best_partners(ids[lo:hi], rows[lo:hi], 2))
+            found.extend(best_partners(ids[lo:hi], rows[lo:hi], own[lo:hi], 2))
         yield from to_pairs(found).to_batches()
 
-    return gathered.select("middle", "id", "vector").mapInArrow(meet, _PAIR)
+    return gathered.select("middle", "id", "component", "vector").mapInArrow(meet, _PAIR)
 
 
 def count_links(vectors: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
-    """``id`` and ``n``: each vector's links within its component, counted in blocks."""
+    """``id``, ``n`` and ``rows``: each vector's links within its component, counted in blocks, and
+    the links with their copies."""
     sizes = components.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
     blocks = (components.join(sizes, "component")
               .withColumn("own", F.pmod(F.xxhash64("vertex"), F.col("blocks")).cast("int"))
@@ -125,19 +134,20 @@ def count_links(vectors: DataFrame, components: DataFrame, threshold: float) ->
 
     def count(table: pa.Table) -> pa.Table:
         ids, rows, own = table["id"].to_numpy(), unit_rows(table["vector"]), table["own"].to_numpy()
-        first = own == table["first"][0].as_py()
+        first, copies = own == table["first"][0].as_py(), table["copies"].to_numpy()
         linked = rows[first] @ (rows[first] if first.all() else rows[~first]).T >= threshold
         if first.all():
             np.fill_diagonal(linked, False)
-            n = linked.sum(axis=1)
+            n, with_copies = linked.sum(axis=1), linked @ copies
         else:
-            n = np.zeros(len(ids), "i8")
+            n, with_copies = np.zeros(len(ids), "i8"), np.zeros(len(ids), "i8")
             n[first], n[~first] = linked.sum(axis=1), linked.sum(axis=0)
-        return pa.table({"id": pa.array(ids), "n": pa.array(n, pa.int64())})
+            with_copies[first], with_copies[~first] = linked @ copies[~first], copies[first] @ linked
+        return pa.table({"id": pa.array(ids), "n": pa.array(n, pa.int64()), "rows": pa.array(with_copies, pa.int64())})
 
-    return (blocks.join(vectors, "id").select("component", "first", "second", "own", "id", "vector")
-            .groupBy("component", "first", "second").applyInArrow(count, "id long, n long")
-            .groupBy("id").agg(F.sum("n").alias("n")))
+    return (blocks.join(vectors, "id").select("component", "first", "second", "own", "id", "copies", "vector")
+            .groupBy("component", "first", "second").applyInArrow(count, "id long, n long, rows long")
+            .groupBy("id").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows")))
 
 
 def audit_links(vectors: DataFrame, sample: pa.Table, threshold: float) -> DataFrame:
@@ -151,37 +161,53 @@ def audit_links(vectors: DataFrame, sample: pa.Table, threshold: float) -> DataF
                 linked &= b.column(0).to_numpy()[:, None] != ids
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked.sum(axis=0).astype("i8"))], ["id", "n"])
 
-    return vectors.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return vectors.select("id", "vector").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                            threshold: float = 0.9, neighbours: int = 8, tables: int = 8, recall: float = 0.99,
-                           audited: int = 500, most_tables: int = 64) -> DataFrame:
+                           audited: int = 500) -> DataFrame:
     """``id_col``, ``n_links``, ``component_id`` (smallest id reachable over links) and ``kept`` of each row."""
+    spark = table.sparkSession
     every = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))) \
         & F.exists("vector", lambda x: x != 0)
     size = every.filter(sound).agg(F.mode(F.size("vector"))).first()[0] or 0
-    vectors = materialize(every.filter(sound & (F.size("vector") == size)).dropDuplicates(["id"]))
+    members = materialize(every.filter(sound & (F.size("vector") == size)).dropDuplicates(["id"]))
+    vectors = materialize(members.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    firsts = materialize(members.join(vectors.select("vector", F.col("id").alias("first"), "copies"), "vector")
+                         .select("id", "first", "copies"))
     n = vectors.count()
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(audited).toArrow()
-
-    lists, done, reached = None, 0, 0.0
-    while done < most_tables and reached < recall:
-        seeds = seed_pairs(vectors, n, size, range(done, done + tables), neighbours)
-        lists = materialize(keep_best(seeds if lists is None else seeds.unionByName(lists), neighbours))
-        before, links = -1, lists.filter(F.col("cosine") >= threshold).count()
-        while links > before:
-            better = neighbours_of_neighbours(vectors, lists, neighbours)
-            lists = materialize(keep_best(lists.unionByName(better), neighbours))
-            before, links = links, lists.filter(F.col("cosine") >= threshold).count()
-        components = connected_components(lists.filter(F.col("cosine") >= threshold))
+    sample = vectors.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(audited).toArrow()
+    # Cosines within rounding of the threshold may fall on either side, so none of them is demanded.
+    true = materialize(audit_links(vectors, sample, threshold + 1e-12).withColumnRenamed("n", "true"))
+
+    links = spark.createDataFrame([], _PAIR)
+    components = connected_components(links)
+    done, reached = 0, 0.0
+    while reached < recall:
+        new = 1
+        while new:
+            labelled = (vectors.join(components.withColumnRenamed("vertex", "id"), "id", "left")
+                        .withColumn("component", F.coalesce("component", "id")))
+            lists = materialize(keep_best(seed_pairs(labelled, n, size, range(done, done + tables), neighbours), neighbours))
+            before, new = 0, lists.filter(F.col("cosine") >= threshold).count()
+            while new > before:
+                better = neighbours_of_neighbours(labelled, lists, neighbours)
+                lists = materialize(keep_best(lists.unionByName(better), neighbours))
+                before, new = new, lists.filter(F.col("cosine") >= threshold).count()
+            done += tables
+            if new:
+                links = links.unionByName(lists.filter(F.col("cosine") >= threshold))
+                components = materialize(connected_components(links))
         counts = materialize(count_links(vectors, components, threshold))
-        true = audit_links(vectors, sample, threshold).withColumnRenamed("n", "true")
         found, real = true.join(counts, "id", "left").agg(F.sum("n"), F.sum("true")).first()
         reached = (found or 0) / real if real else 1.0
-        done += tables
+    state = (firsts.join(counts.select(F.col("id").alias("first"), "rows"), "first", "left")
+             .join(components.withColumnRenamed("vertex", "first"), "first", "left")
+             .select("id", (F.coalesce("rows", F.lit(0)) + F.col("copies") - 1).alias("n"),
+                     F.coalesce("component", "first").alias("component")))
     component = F.coalesce("component", "id")
-    return (every.select("id").join(counts, "id", "left").join(components.withColumnRenamed("vertex", "id"), "id", "left")
+    return (every.select("id").join(state, "id", "left")
             .select(F.col("id").alias(id_col), F.coalesce("n", F.lit(0)).alias("n_links"),
                     component.alias("component_id"), (component == F.col("id")).alias("kept")))
