@@ -5,6 +5,7 @@ import os
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.alert_model import Model, read, to_micros
 from tests.helpers import assert_same, rows
@@ -90,3 +91,24 @@ def test_daily_versions_written_once(spark, data_root):
     before = versions.read_marker(spark, root, 20260329)["last_seq"]
     incidents = versions.read_version_table(spark, root, 20260329, "incidents")
     assert incidents.filter(f"closed_seq > {before} OR closed != (closed_at IS NOT NULL)").isEmpty()
+
+
+def test_state_versions_hold_the_rows_of_every_day(spark, data_root, tmp_path):
+    from vigil.plans.state_versions import log_days
+    from vigil.sources import versions
+    d = os.path.join(data_root, "sf0.001")
+    root = str(tmp_path / "versions")
+    sizes = log_jobs.write_state_versions(spark, d, out_dir=root).orderBy("version_date").collect()
+    assert versions.committed_versions(spark, root) == [int(r["version_date"].strftime("%Y%m%d")) for r in sizes]
+    for r in (sizes[14], sizes[-1]):
+        vid = int(r["version_date"].strftime("%Y%m%d"))
+        alerts, incidents, routes = (versions.read_version_table(spark, root, vid, t)
+                                     for t in ("alerts", "incidents", "routes"))
+        assert [alerts.count(), alerts.filter("status IN ('firing', 'suppressed')").count(), incidents.count(),
+                incidents.filter("NOT closed").count(), routes.count()] == list(r[1:6])
+    final = log_jobs.alert_log(spark, d).episodes
+    assert_same(rows(alerts), rows(final), ["incident_id", "external_url", "identifier", "opened_seq"], final.columns)
+
+    later = log_jobs.alert_log(spark, d)
+    later.deliveries = later.deliveries.withColumn("received_at", F.expr("received_at + INTERVAL 31 DAYS"))
+    assert log_days(later)[1] == "2026-04-30"

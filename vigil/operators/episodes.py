@@ -157,15 +157,6 @@ def replay(observations: DataFrame, snapshots: DataFrame | None, incident_closes
                                   F.col("f.status").alias("t_status"), F.col("f.lseq").alias("t_lseq")), "span")
     ends = folded.groupBy(*KEY).agg(last_span.alias("e")).select(*KEY, "e.*")
 
-    members = observed.filter(F.col("ep_seq").isNotNull())
-    order = F.struct("seq", "pos")
-    episodes = (members.groupBy(*KEY, F.col("ep_seq").alias("opened_seq"), F.col("ep_pos").alias("opened_pos"))
-                .agg(F.max(F.when((F.col("seq") == F.col("ep_seq")) & (F.col("pos") == F.col("ep_pos")), F.col("st")))
-                     .alias("starts_at"),
-                     F.max_by(F.struct("status", "descr", F.col("et").alias("ends_at")), order).alias("last"),
-                     F.max_by(F.struct("dc", "gen", "link", "lt"), F.when(F.col("code") == 1, order)).alias("lf"),
-                     F.max(F.when(F.col("change") == "suppress", F.col("rt"))).alias("last_suppressed_at")))
-
     stale_inner = observed.filter(F.col("stale_seq").isNotNull()).select(
         *KEY, F.col("stale_seq").alias("opened_seq"), F.col("stale_st").alias("st"),
         F.col("stale_before").alias("before"), "gap_lo", F.col("seq").alias("gap_hi"))
@@ -185,15 +176,7 @@ def replay(observations: DataFrame, snapshots: DataFrame | None, incident_closes
         stale_marks = stale_marks.withColumn("stale_seq", F.lit(None).cast("bigint")) \
             .withColumn("stale_at", F.lit(None).cast("timestamp"))
 
-    stale_flags = stale_marks.select(*KEY, "opened_seq", F.lit(True).alias("went_stale"))
-    episodes = (episodes.join(stale_flags, KEY + ["opened_seq"], "left")
-                .select(*KEY, "opened_seq", "opened_pos",
-                        F.when(F.col("went_stale"), F.lit("stale")).otherwise(F.col("last.status")).alias("status"),
-                        F.col("lf.dc").alias("datacenter"), F.col("last.descr").alias("description"),
-                        "starts_at",
-                        F.when(F.col("last.status") == "resolved", F.col("last.ends_at")).alias("ends_at"),
-                        F.col("lf.gen").alias("generator_url"), F.col("lf.link").alias("link_url"),
-                        F.col("lf.lt").alias("link_text"), "last_suppressed_at"))
+    episodes = episode_rows(observed, stale_marks.select(*KEY, "opened_seq"))
 
     after = (F.when(F.col("change").isin("insert", "update"), "firing")
              .when(F.col("change") == "suppress", "suppressed").when(F.col("change") == "resolve", "resolved"))
@@ -212,6 +195,32 @@ def replay(observations: DataFrame, snapshots: DataFrame | None, incident_closes
     return {"episodes": episodes, "transitions": transitions, "observed": observed}
 
 
+def episode_rows(observed: DataFrame, stale: DataFrame | None = None) -> DataFrame:
+    """One row per episode from its observations.
+
+    Episodes in ``stale`` (key and opened_seq) went stale; without it, observations say so
+    themselves in a column ``went_stale``."""
+    members = observed.filter(F.col("ep_seq").isNotNull())
+    order = F.struct("seq", "pos")
+    episodes = (members.groupBy(*KEY, F.col("ep_seq").alias("opened_seq"), F.col("ep_pos").alias("opened_pos"))
+                .agg(F.max(F.when((F.col("seq") == F.col("ep_seq")) & (F.col("pos") == F.col("ep_pos")), F.col("st")))
+                     .alias("starts_at"),
+                     F.max_by(F.struct("status", "descr", F.col("et").alias("ends_at")), order).alias("last"),
+                     F.max_by(F.struct("dc", "gen", "link", "lt"), F.when(F.col("code") == 1, order)).alias("lf"),
+                     F.max(F.when(F.col("change") == "suppress", F.col("rt"))).alias("last_suppressed_at"),
+                     *([F.max("went_stale").alias("went_stale")] if stale is None else [])))
+    if stale is not None:
+        episodes = episodes.join(stale.withColumn("went_stale", F.lit(True)), KEY + ["opened_seq"], "left")
+    return (episodes
+            .select(*KEY, "opened_seq", "opened_pos",
+                    F.when(F.col("went_stale"), F.lit("stale")).otherwise(F.col("last.status")).alias("status"),
+                    F.col("lf.dc").alias("datacenter"), F.col("last.descr").alias("description"),
+                    "starts_at",
+                    F.when(F.col("last.status") == "resolved", F.col("last.ends_at")).alias("ends_at"),
+                    F.col("lf.gen").alias("generator_url"), F.col("lf.link").alias("link_url"),
+                    F.col("lf.lt").alias("link_text"), "last_suppressed_at"))
+
+
 def date_stale_marks(marks: DataFrame, snapshots: DataFrame, grace_seconds: float,
                      seq_width: int, time_width_us: int) -> DataFrame:
     """Date each stale marking: the first snapshot of the source after the gap

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vigil.operators import ingest
 from vigil.operators.ordered import bucket_of, running_sum
 from vigil.plans.replay import AlertLog, ReplaySettings
-from vigil.session import materialize
+from vigil.session import materialize, scratch_path
 from vigil.sources.tables import Tables
 from vigil.sources.versions import publish
 
@@ -293,9 +293,17 @@ def resolution_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("q")[2].alias("p99")))
 
 
-def write_state_versions(spark: SparkSession, data_dir: str, first_day: str = "2026-03-01",
-                         last_day: str = "2026-03-30") -> DataFrame:
-    """Size of the state after each UTC day of the log: episodes, active
-    episodes, incidents, open incidents, routes and the last applied seq."""
-    from vigil.plans.state_versions import version_sizes
-    return version_sizes(alert_log(spark, data_dir), first_day, last_day)
+def write_state_versions(spark: SparkSession, data_dir: str, first_day: str | None = None,
+                         last_day: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write alerts, incidents and routes as of the end of each UTC day of the log, one
+    version per day, and return each version's size: episodes, active episodes,
+    incidents, open incidents, routes and the last applied seq.
+
+    Versions that ``out_dir`` holds already stay as they are, so a day should be complete
+    when it is written.  Without ``out_dir`` they go to a new folder beside the checkpoints.
+    """
+    from vigil.plans.state_versions import version_sizes, write_daily_versions
+    log = alert_log(spark, data_dir)
+    sizes = materialize(version_sizes(log, first_day, last_day))
+    write_daily_versions(log, out_dir or scratch_path(spark, "versions"), sizes=sizes)
+    return sizes
