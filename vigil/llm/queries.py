@@ -11,15 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm import (
+    bpe,
     context_model,
     embedding_dedup,
     exact_dedup,
+    filter_audit,
     mixing,
     near_dedup,
     packing,
     sharding,
     substring_dedup,
     suffix_dedup,
+    target_resampling,
     toxicity,
     word_model,
 )
@@ -38,9 +41,9 @@ def id_fold(id_col: str, folds: int) -> Column:
     return F.crc32(F.col(id_col).cast("string")) % folds
 
 
-def tokenizer_path() -> str:
-    """The byte-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer file in the folder that ``TOKENIZER_DIR`` names, by default the byte-level BPE."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def label_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +119,24 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return (word_model.score_by_words(docs, training).join(scores, "doc_id")
             .select("doc_id", (id_fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                     "base_score", F.col("log10_probability").alias("score"), "bits_per_byte"))
+
+
+def audit_filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language's documents, in each of their 120 orders."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return filter_audit.audit_orders(filter_audit.count_failures(docs, labels, "lang"))
+
+
+def draw_benchmark_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the twentieth of the documents that resembles the benchmark texts most, with some chance."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return target_resampling.draw_like(docs, benchmark.select("text")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with a lower-casing word vocabulary and decode it again; digests of both."""
+    path = tokenizer_path("word_bpe_49k.json")
+    coded = bpe.decode_ids(bpe.encode_texts(read_table(spark, data_dir, "documents"), path), path)
+    return coded.select("doc_id", F.shiftright(F.octet_length("ids"), 2).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
