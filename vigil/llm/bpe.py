@@ -18,8 +18,10 @@ empty result.
 from __future__ import annotations
 
 import heapq
+import itertools
 import json
 import re
+import string
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +32,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 _NEVER = 1 << 40
+_LETTERS = 512
+
+
+class TokenTree(NamedTuple):
+    """Starts of tokens as nodes of a tree; letter 0 stands for the end of a word."""
+    steps: np.ndarray  # node * _LETTERS + next letter, sorted
+    to: np.ndarray  # where each step leads
+    token: np.ndarray  # the token that ends at a node, or -1
 
 
 class Vocabulary(NamedTuple):
@@ -45,7 +55,7 @@ class Vocabulary(NamedTuple):
     merges: dict[tuple[int, int], tuple[int, int]]  # (left, right): (rank, merged)
     made: np.ndarray  # token by rank
     sure: np.ndarray  # merging a token's own letters gives that token
-    longest: int
+    tree: "TokenTree"
 
 
 def read_vocabulary(spec: dict) -> Vocabulary:
@@ -66,7 +76,8 @@ def read_vocabulary(spec: dict) -> Vocabulary:
     order = np.argsort(codes)
     vocabulary = Vocabulary(names, ids, model["end_of_word_suffix"] or "", left, right, rank, codes[order],
                             np.array([r for r, _ in merges.values()], "i8")[order], merges,
-                            np.array([ids[a + b] for a, b in model["merges"]], "i8"), np.ones(size, bool), max(map(len, ids)))
+                            np.array([ids[a + b] for a, b in model["merges"]], "i8"), np.ones(size, bool),
+                            token_tree(ids, model["end_of_word_suffix"] or ""))
     made = np.flatnonzero(rank >= 0)
     in_order = (rank[left[made]] < rank[made]) & (rank[right[made]] < rank[made])
     vocabulary.sure[made] = in_order & compatible(vocabulary, left[made], right[made], rank[made])
@@ -75,6 +86,21 @@ def read_vocabulary(spec: dict) -> Vocabulary:
     return vocabulary
 
 
+def token_tree(ids: dict[str, int], word_end: str) -> TokenTree:
+    nodes, steps, token = {"": 0}, {}, [-1]
+    for name, i in ids.items():
+        if word_end and name.endswith(word_end) and name != word_end:
+            name = name.removesuffix(word_end) + "\0"
+        for n in range(1, len(name) + 1):
+            if name[:n] not in nodes:
+                nodes[name[:n]] = len(token)
+                steps[nodes[name[:n - 1]] * _LETTERS + ord(name[n - 1])] = len(token)
+                token.append(-1)
+        token[nodes[name]] = i
+    order = np.argsort(np.array(list(steps)))
+    return TokenTree(np.array(list(steps))[order], np.array(list(steps.values()))[order], np.array(token))
+
+
 def pair_ranks(v: Vocabulary, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     code = a * len(v.names) + b
     place = np.minimum(np.searchsorted(v.pairs, code), len(v.pairs) - 1)
@@ -104,22 +130,33 @@ def compatible(v: Vocabulary, first: np.ndarray, second: np.ndarray, joined: np.
     return good
 
 
-def longest_tokens(v: Vocabulary, word: str) -> list[int]:
-    """The word cut from left to right into the longest tokens there are."""
-    whole = v.ids.get(word + v.word_end)
-    if whole is not None:
-        return [whole]
-    out, at, n = [], 0, len(word)
-    while at < n:
-        if n - at <= v.longest and (last := v.ids.get(word[at:] + v.word_end)) is not None:
-            return [*out, last]
-        for end in range(min(n - 1, at + v.longest), at, -1):
-            token = v.ids.get(word[at:end])
-            if token is not None:
-                break
-        out.append(token)
-        at = end
-    return out
+def longest_tokens(v: Vocabulary, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """``(word number, token)``: the words cut from left to right into the longest tokens there are.
+
+    All words walk down the tree of tokens side by side, a letter in each round.
+    """
+    tree = v.tree
+    letters = np.frombuffer("\0".join([*words, "", ""]).encode("utf-32-le"), "<u4")
+    ends = np.cumsum([len(w) + 1 for w in words]) - 1
+    word = np.arange(len(words))
+    at = np.append(0, ends + 1)[:-1]
+    node, found, stop = (np.zeros(len(words), "i8") for _ in range(3))
+    out = []
+    while len(word):
+        step = node * _LETTERS + letters[at]
+        place = np.minimum(np.searchsorted(tree.steps, step), len(tree.steps) - 1)
+        on = tree.steps[place] == step
+        node, at = np.where(on, tree.to[place], 0), at + on
+        # the last letter goes with the end of the word, if the vocabulary has tokens that do
+        whole = on & (tree.token[node] >= 0) & ((at != ends[word]) if v.word_end else True)
+        found, stop = np.where(whole, tree.token[node], found), np.where(whole, at, stop)
+        off = np.flatnonzero(~on)
+        out.append((stop[off], word[off], found[off]))
+        at[off] = stop[off]
+        left = on | (at < ends[word])
+        word, at, node, found, stop = (x[left] for x in (word, at, node, found, stop))
+    order = np.argsort(np.concatenate([np.zeros(0, "i8"), *(x[0] for x in out)]))
+    return tuple(np.concatenate([np.zeros(0, "i8"), *(x[i] for x in out)])[order] for i in (1, 2))
 
 
 def merge_pairs(v: Vocabulary, word: str) -> list[int]:
@@ -183,21 +220,19 @@ def merge_together(v: Vocabulary, words: list[str]) -> list[list[int]]:
 def encode_words(v: Vocabulary, words: list[str], together: int = 64) -> list[list[int]]:
     """Token ids of each word: guess all, test all borders at once, and merge those that fail.
 
-    Words of up to ``together`` letters are merged side by side, longer ones each alone."""
-    guessed = [longest_tokens(v, w) for w in words]
-    sizes = np.array([len(g) for g in guessed], "i8")
-    flat = np.array([t for g in guessed for t in g], "i8")
-    word = np.repeat(np.arange(len(words)), sizes)
+    Words of more than ``together`` letters are too rare to work side by side, and merged each alone."""
+    short = [i for i, w in enumerate(words) if len(w) <= together]
+    word, tokens = longest_tokens(v, [words[i] for i in short])
     inner = np.flatnonzero(word[1:] == word[:-1])
-    wrong = np.unique(np.concatenate([
-        word[~v.sure[flat]], word[inner[~compatible(v, flat[inner], flat[inner + 1])]]])).tolist()
-    short = [i for i in wrong if len(words[i]) <= together]
-    for i, tokens in zip(short, merge_together(v, [words[i] for i in short]), strict=True):
-        guessed[i] = tokens
-    for i in wrong:
-        if len(words[i]) > together:
-            guessed[i] = merge_pairs(v, words[i])
-    return guessed
+    failed = np.zeros(len(short), bool)
+    failed[word[~v.sure[tokens]]] = True
+    failed[word[inner[~compatible(v, tokens[inner], tokens[inner + 1])]]] = True
+    flat, ends = tokens.tolist(), np.cumsum(np.bincount(word, minlength=len(short))).tolist()
+    merged = iter(merge_together(v, [words[i] for i in itertools.compress(short, failed)]))
+    out = [[] if len(w) <= together else merge_pairs(v, w) for w in words]
+    for i, a, z, again in zip(short, [0, *ends], ends, failed.tolist()):
+        out[i] = next(merged) if again else flat[a:z]
+    return out
 
 
 class Encoder:
@@ -208,12 +243,16 @@ class Encoder:
         self.vocabulary = read_vocabulary(spec)
         rules = Tokenizer.from_str(file)
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
+        sample = string.ascii_letters  # whether letters A-Z are only lower-cased and stay together
+        self.letters_stay = self.split(self.normalize(sample)) == [(sample.lower(), (0, len(sample)))]
         self.special = {t["content"]: t["id"].to_bytes(4, "little") for t in spec["added_tokens"]}
         self.special_names = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.known: dict[str, bytes] = {}
 
     def split_words(self, text: str) -> list[str]:
         """A text without special tokens, normalized and cut into words."""
+        if self.letters_stay and text.isascii() and text.isalpha():
+            return [text.lower()]
         return [word for word, _ in self.split(self.normalize(text))]
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
@@ -240,7 +279,7 @@ def read_file(path: str) -> str:
 
 
 def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text",
-                 at_once: int = 1 << 22, remembered: int = 500_000) -> DataFrame:
+                 at_once: int = 1 << 21, remembered: int = 250_000) -> DataFrame:
     """``id_col`` and ``ids``: each text's token ids, four little-endian bytes each.
 
     ``path`` is a ``tokenizers`` file with a BPE model whose words hold no white space.  Only the driver reads
@@ -278,11 +317,13 @@ def decode_ids(encoded: DataFrame, path: str, ids_col: str = "ids") -> DataFrame
     shared = encoded.sparkSession.sparkContext.broadcast(names)
 
     def decode(batches):
-        words = shared.value
+        tokens = pa.array(shared.value, pa.large_string())
         for b in batches:
-            texts = [" ".join([words[i] for i in np.frombuffer(ids or b"", "<u4").tolist()])
-                     for ids in b.column(b.schema.get_field_index(ids_col)).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(texts, pa.string())], [*b.schema.names, "decoded"])
+            coded = b.column(b.schema.get_field_index(ids_col)).cast(pa.large_binary()).fill_null(b"")
+            ends = np.append(0, np.cumsum(pc.binary_length(coded).to_numpy()) // 4)
+            words = tokens.take(pa.array(np.frombuffer(b"".join(coded.to_pylist()), "<u4")))
+            texts = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends), words), pa.scalar(" ", words.type))
+            yield pa.RecordBatch.from_arrays([*b.columns, texts.cast(pa.string())], [*b.schema.names, "decoded"])
 
     kept = encoded.drop("decoded")
     return kept.mapInArrow(decode, StructType([*kept.schema.fields, StructField("decoded", StringType())]))
