@@ -1,253 +1,215 @@
 """Replay alert observations into episodes (the alert state machine).
 
-An episode is one alert, keyed by ``(incident_id, external_url,
-identifier)``, from the firing that opens it until it is resolved or goes
-stale.  Per key, in ``(seq, pos)`` order:
+An episode is one alert, keyed by ``(incident_id, external_url, identifier)``, from the
+firing that opens it until it is resolved or goes stale.  Per key, in ``(seq, pos)`` order:
 
-* ``firing`` with no active episode opens one; on an active one it
-  overwrites every value but ``starts_at`` and ``last_suppressed_at``;
+* ``firing`` with no active episode opens one; on an active one it overwrites every value
+  but ``starts_at`` and ``last_suppressed_at``;
 * ``suppressed`` on an active episode sets status and description and stamps
-  ``last_suppressed_at``, unless it is already suppressed with that
-  description;
+  ``last_suppressed_at``, unless it is already suppressed with that description;
 * ``resolved`` on an active episode sets status, end and description;
-* a snapshot of the episode's source that omits it marks it ``stale`` when
-  it started more than the grace period before the snapshot.
-
-Staleness is a recurrence: whether an omission ends an episode depends on
-its ``starts_at``, which depends on where the previous episode ended.  Since
-the clock never goes back, only the *last* snapshot of the source in the
-gap before each observation decides it; that snapshot is attached to every
-observation by a bucketed as-of scan over the source.  Each key's sorted
-observations are then folded with Spark's ``aggregate`` (JVM-side), one
-span between resolves at a time, since a resolve always returns the key to
-the empty state; the first snapshot that really staled an episode is dated
-by two more as-of scans.
+* a snapshot of the episode's source that omits it marks it ``stale`` when it started
+  more than the grace period before the snapshot.
+
+Whether an omission ends an episode depends on its start, which depends on where the
+previous episode ended, so no window or aggregate gives the result.  Each key's
+observations are sorted by Spark and folded one by one in ``mapInArrow``.  A task holds a
+batch of rows and the active episodes of one key, never a key's history.
+
+Since the clock never goes back, only the *last* snapshot before an observation decides
+whether the episode went stale since the previous one.  It is the same for all alerts of a
+delivery, so it is looked up once per delivery.  The first snapshot that really staled an
+episode is looked up afterwards, for those episodes alone.
+
+A replay can go on from stored alert rows.  A key may then have several active rows; each
+is compared and changed alone.
 """
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.operators.ordered import bucket_of, last_before, running_sum
+from vigil.operators.ordered import bucket_of, last_before
 from vigil.session import materialize
 
 KEY = ["incident_id", "external_url", "identifier"]
+OPENED = ["row_id", "opened_seq", "opened_pos"]
+VALUES = ["status", "datacenter", "description", "starts_at", "ends_at", "generator_url", "link_url", "link_text",
+          "last_suppressed_at"]
+EPISODE = [*KEY, *OPENED, *VALUES]
 MAX_SEQ = 9223372036854775807
 
-OBS_FIELDS = ["seq", "pos", "code", "st", "et", "gseq", "gt", "rt", "status", "dc", "descr", "gen", "link", "lt"]
-
-_OUT_TYPE = ("struct<ep_seq:bigint,ep_pos:int,change:string,before:string,stale_seq:bigint,"
-             "stale_pos:int,stale_st:timestamp,stale_before:string,gap_lo:bigint>")
-
-
-def _fold_sql(grace_seconds: float) -> str:
-    g = f"make_dt_interval(0, 0, 0, {float(grace_seconds)})"
-    stale = f"(s.active AND x.gseq IS NOT NULL AND s.lseq IS NOT NULL AND x.gseq > s.lseq AND x.gt - {g} > s.st)"
-    act = f"(s.active AND NOT {stale})"
-    opener = f"(x.code = 1 AND NOT {act})"
-    member = f"({act} OR {opener})"
-    differs = ("NOT (s.status <=> 'firing' AND s.dc <=> x.dc AND s.descr <=> x.descr "
-               "AND s.gen <=> x.gen AND s.link <=> x.link AND s.lt <=> x.lt)")
-    supp_change = "(s.status <> 'suppressed' OR NOT (s.descr <=> x.descr))"
-    change = (f"CASE WHEN {opener} THEN 'insert' "
-              f"WHEN {act} AND x.code = 1 AND {differs} THEN 'update' "
-              f"WHEN {act} AND x.code = 2 AND {supp_change} THEN 'suppress' "
-              f"WHEN {act} AND x.code = 3 THEN 'resolve' END")
-    refire = f"({opener} OR ({act} AND x.code = 1))"
-    out = (f"named_struct('ep_seq', CASE WHEN {member} THEN CASE WHEN {opener} THEN x.seq ELSE s.oseq END END, "
-           f"'ep_pos', CASE WHEN {member} THEN CASE WHEN {opener} THEN x.pos ELSE s.opos END END, "
-           f"'change', {change}, 'before', CASE WHEN {act} THEN s.status END, "
-           f"'stale_seq', CASE WHEN {stale} THEN s.oseq END, 'stale_pos', CASE WHEN {stale} THEN s.opos END, "
-           f"'stale_st', CASE WHEN {stale} THEN s.st END, 'stale_before', CASE WHEN {stale} THEN s.status END, "
-           f"'gap_lo', s.lseq)")
-    step = (
-        f"named_struct("
-        f"'active', CASE WHEN {opener} THEN true WHEN {act} AND x.code = 3 THEN false ELSE {act} END, "
-        f"'st', CASE WHEN {opener} THEN x.st ELSE s.st END, "
-        f"'oseq', CASE WHEN {opener} THEN x.seq ELSE s.oseq END, "
-        f"'opos', CASE WHEN {opener} THEN x.pos ELSE s.opos END, "
-        f"'status', CASE WHEN {refire} THEN 'firing' WHEN {act} AND x.code = 2 THEN 'suppressed' "
-        f"WHEN {act} AND x.code = 3 THEN 'resolved' ELSE s.status END, "
-        f"'dc', CASE WHEN {refire} THEN x.dc ELSE s.dc END, "
-        f"'descr', CASE WHEN {member} THEN x.descr ELSE s.descr END, "
-        f"'gen', CASE WHEN {refire} THEN x.gen ELSE s.gen END, "
-        f"'link', CASE WHEN {refire} THEN x.link ELSE s.link END, "
-        f"'lt', CASE WHEN {refire} THEN x.lt ELSE s.lt END, "
-        f"'lseq', x.seq, "
-        f"'out', concat(s.out, array({out})))"
-    )
-    init = (
-        "named_struct('active', false, 'st', CAST(NULL AS timestamp), 'oseq', CAST(NULL AS bigint), "
-        "'opos', CAST(NULL AS int), 'status', CAST(NULL AS string), 'dc', CAST(NULL AS string), "
-        "'descr', CAST(NULL AS string), 'gen', CAST(NULL AS string), 'link', CAST(NULL AS string), "
-        "'lt', CAST(NULL AS string), 'lseq', CAST(NULL AS bigint), "
-        f"'out', CAST(array() AS array<{_OUT_TYPE}>))"
-    )
-    return f"aggregate(obs, {init}, (s, x) -> {step})"
-
-
-def _status_code():
-    return (F.when(F.col("status") == "firing", 1).when(F.col("status") == "suppressed", 2)
-            .when(F.col("status") == "resolved", 3))
-
-
-def replay(observations: DataFrame, snapshots: DataFrame | None, incident_closes: DataFrame,
-           grace_seconds: float, seq_width: int, time_width_us: int) -> dict[str, DataFrame]:
-    """Fold observations into episodes.
-
-    ``observations``: incident_id, external_url, identifier, seq, pos,
-    received_at, status, datacenter, description, starts_at, ends_at,
-    generator_url, link_url, link_text; already routed to open incidents and
-    deduplicated per delivery.  ``snapshots``: seq, received_at, external_url of
-    accepted snapshots (None for webhooks only).  ``incident_closes``:
-    incident_id, closed_seq (null while open).
-
-    Returns ``episodes``, ``transitions`` (one row per change) and
-    ``observed`` (per observation: its episode and change).
+_TIMES = ["starts_at", "ends_at", "last_suppressed_at", "received_at"]
+_TYPES = {"pos": "int", "opened_pos": "int", "last": "boolean",
+          **{c: "string" for c in ("external_url", "identifier", "change", "before", "datacenter_before", "status",
+                                   "datacenter", "description", "generator_url", "link_url", "link_text")}}
+_ARROW = {"int": pa.int32(), "boolean": pa.bool_(), "string": pa.string(), "long": pa.int64()}
+_INPUT = [*KEY, "seq", "pos", "received_at", "gap_seq", "gap_at", "tail_seq", "tail_at", "row_id", "opened_seq",
+          "opened_pos", *VALUES]
+CHANGE = [*KEY, *OPENED, "seq", "pos", "received_at", "change", "before", "datacenter_before", *VALUES, "last"]
+
+
+class Episode:
+    """An active episode: who it is, its values, and its latest change, kept until the next one."""
+
+    __slots__ = ("identity", "values", "latest")
+
+    def __init__(self, identity: tuple, values: list):
+        self.identity, self.values, self.latest = identity, values, None
+
+    def change(self, out: list, seq: int | None, pos: int | None, at: int | None, change: str, values: list) -> None:
+        if self.latest:
+            out.append((*self.latest, False))
+        before = self.values if change != "insert" else [None, None]
+        self.values = values
+        self.latest = (*self.identity, seq, pos, at, change, before[0], before[1], *values)
+
+    def finish(self, out: list) -> None:
+        unchanged = (*self.identity, None, None, None, None, self.values[0], self.values[1], *self.values)
+        out.append((*(self.latest or unchanged), True))
+
+
+class AlertFold:
+    """Applies the rows of one key after another."""
+
+    def __init__(self, grace_us: int):
+        self.grace = grace_us
+        self.key, self.active, self.seen, self.seen_at, self.tail = None, [], None, None, (None, None)
+
+    def omitted(self, out: list, gap_seq: int | None, gap_at: int | None) -> None:
+        """Ends the episodes that a snapshot after the last observation left out."""
+        if gap_seq is None or self.seen is not None and gap_seq <= self.seen:
+            return
+        left = []
+        for e in self.active:
+            if e.values[3] < gap_at - self.grace:
+                e.change(out, self.seen, None, self.seen_at, "stale", ["stale", *e.values[1:]])
+                e.finish(out)
+            else:
+                left.append(e)
+        self.active = left
+
+    def end_key(self, out: list) -> None:
+        self.omitted(out, *self.tail)
+        for e in self.active:
+            e.finish(out)
+        self.active = []
+
+    def apply(self, out: list, key: tuple, seq: int, pos: int | None, at: int | None, gap: tuple, tail: tuple,
+              opened: tuple, new: list) -> None:
+        if key != self.key:
+            self.end_key(out)
+            self.key, self.seen, self.seen_at, self.tail = key, None, None, tail
+        if pos is None:  # a stored row
+            self.active.append(Episode((*key, *opened), new))
+            return
+        self.omitted(out, *gap)
+        self.seen, self.seen_at = seq, at
+        status = new[0]
+        if status == "firing" and not self.active:
+            e = Episode((*key, None, seq, pos), [None] * len(new))
+            e.change(out, seq, pos, at, "insert", [*new[:4], None, *new[5:8], None])
+            self.active = [e]
+            return
+        for e in self.active:
+            old = e.values
+            if status == "firing":
+                values = ["firing", *new[1:3], old[3], None, *new[5:8], old[8]]
+                if values != old:
+                    e.change(out, seq, pos, at, "update", values)
+            elif status == "suppressed" and (old[0] != status or old[2] != new[2]):
+                e.change(out, seq, pos, at, "suppress", [status, old[1], new[2], *old[3:8], at])
+            elif status == "resolved":
+                e.change(out, seq, pos, at, "resolve", [status, old[1], new[2], old[3], new[4], *old[5:]])
+                e.finish(out)
+        if status == "resolved":
+            self.active = []
+
+
+def type_of(column: str) -> str:
+    return _TYPES.get(column, "long")
+
+
+def fold_batches(batches: Iterable[pa.RecordBatch], grace_us: int) -> Iterator[pa.RecordBatch]:
+    fold = AlertFold(grace_us)
+    for b in itertools.chain(batches, [None]):
+        out: list[tuple] = []
+        if b is None:
+            fold.end_key(out)
+        else:
+            for r in zip(*(c.to_pylist() for c in b.columns)):
+                fold.apply(out, r[:3], r[3], r[4], r[5], r[6:8], r[8:10], r[10:13], list(r[13:]))
+        columns = list(zip(*out)) or [()] * len(CHANGE)
+        yield pa.RecordBatch.from_arrays([pa.array(c, _ARROW[type_of(n)]) for c, n in zip(columns, CHANGE)], CHANGE)
+
+
+def replay(observations: DataFrame, gaps: DataFrame | None, tails: DataFrame | None, stored: DataFrame | None,
+           grace_seconds: float) -> DataFrame:
+    """Changes of episodes, one row each, with the values they lead to.
+
+    ``observations``: ``KEY``, ``seq``, ``pos``, ``received_at`` and ``VALUES`` without
+    ``last_suppressed_at``; routed to open incidents and deduplicated per delivery.  ``gaps``: per ``seq``,
+    the last snapshot of its source before it (``gap_seq``, ``gap_at``).  ``tails``: the same per incident and
+    source at the incident's end (``tail_seq``, ``tail_at``).  Both are None without snapshots.  ``stored``: active
+    rows to go on from.
+
+    Rows that are ``last`` hold the final values of each episode; a stored row that nothing changed has one
+    with a null ``change``.  A stale marking has the ``seq`` and ``received_at`` of the observation before it;
+    :func:`date_stale` finds the snapshot.
     """
-    obs = (observations.withColumn("code", _status_code()).filter(F.col("code").isNotNull())
-           .select(*KEY, "seq", "pos", "code", F.col("starts_at").alias("st"), F.col("ends_at").alias("et"),
-                   F.col("received_at").alias("rt"),
-                   "status", F.col("datacenter").alias("dc"), F.col("description").alias("descr"),
-                   F.col("generator_url").alias("gen"), F.col("link_url").alias("link"),
-                   F.col("link_text").alias("lt"), F.lit(False).alias("tail")))
-    if snapshots is not None:
-        tails = (obs.select(*KEY).distinct()
-                 .join(incident_closes.select("incident_id", "closed_seq"), "incident_id", "left")
-                 .select(*KEY, F.coalesce("closed_seq", F.lit(MAX_SEQ)).alias("seq"),
-                         F.lit(None).cast("int").alias("pos"), F.lit(True).alias("tail")))
-        probes = obs.select(*KEY, "seq", "pos", "tail").unionByName(tails)
-        snap_events = snapshots.select(
-            F.lit(None).cast("bigint").alias("incident_id"), "external_url",
-            F.lit(None).cast("string").alias("identifier"), "seq", F.lit(None).cast("int").alias("pos"),
-            F.lit(None).cast("boolean").alias("tail"),
-            F.struct(F.col("seq").alias("gseq"), F.col("received_at").alias("gt")).alias("snap"))
-        scan = (probes.withColumn("snap", F.lit(None).cast("struct<gseq:bigint,gt:timestamp>"))
-                .unionByName(snap_events)
-                .withColumn("tb", F.when(F.col("snap").isNull(), 0).otherwise(1))
-                .withColumn("__o", F.coalesce("pos", F.lit(-1)))
-                .withColumn("bucket", bucket_of(F.col("seq"), seq_width)))
-        scan = last_before(scan, ["external_url"], ["seq", "tb", "__o"], "snap", "gap", "bucket")
-        scan = scan.filter(F.col("snap").isNull()).select(*KEY, "seq", "pos", "tail", "gap")
-        gaps = scan.filter(~F.col("tail")).select(*KEY, "seq", "pos", F.col("gap.gseq").alias("gseq"),
-                                                    F.col("gap.gt").alias("gt"))
-        tail_gaps = scan.filter(F.col("tail")).select(*KEY, F.col("seq").alias("tail_hi"),
-                                                      F.col("gap.gseq").alias("tail_gseq"),
-                                                      F.col("gap.gt").alias("tail_gt"))
-        obs = obs.join(gaps, KEY + ["seq", "pos"], "left")
-    else:
-        obs = obs.withColumn("gseq", F.lit(None).cast("bigint")).withColumn("gt", F.lit(None).cast("timestamp"))
-        tail_gaps = None
-
-    # A resolve always ends the active episode, so the fold restarts from the
-    # empty state after it: folding per span between resolves bounds each
-    # array by one span of one key instead of the key's whole history.
-    obs = (obs.withColumn("__res", (F.col("code") == 3).cast("int"))
-           .withColumn("bucket", bucket_of(F.col("seq"), seq_width)))
-    obs = running_sum(obs, KEY, ["seq", "pos"], "__res", "span", "bucket", inclusive=False)
-    grouped = (obs.groupBy(*KEY, "span")
-               .agg(F.array_sort(F.collect_list(F.struct(*OBS_FIELDS))).alias("obs")))
-    folded = materialize(grouped.withColumn("f", F.expr(_fold_sql(grace_seconds))))
-    zipped = F.expr("zip_with(obs, f.out, (x, y) -> named_struct('o', x, 'r', y))")
-    observed = materialize(folded.select(*KEY, F.explode(zipped).alias("z")).select(*KEY, "z.o.*", "z.r.*"))
-
-    last_span = F.max_by(F.struct(F.col("f.active").alias("t_active"), F.col("f.oseq").alias("t_oseq"),
-                                  F.col("f.opos").alias("t_opos"), F.col("f.st").alias("t_st"),
-                                  F.col("f.status").alias("t_status"), F.col("f.lseq").alias("t_lseq")), "span")
-    ends = folded.groupBy(*KEY).agg(last_span.alias("e")).select(*KEY, "e.*")
-
-    stale_inner = observed.filter(F.col("stale_seq").isNotNull()).select(
-        *KEY, F.col("stale_seq").alias("opened_seq"), F.col("stale_st").alias("st"),
-        F.col("stale_before").alias("before"), "gap_lo", F.col("seq").alias("gap_hi"))
-    stale_marks = stale_inner
-    if tail_gaps is not None:
-        g = f"make_dt_interval(0, 0, 0, {float(grace_seconds)})"
-        tail_stale = (ends.join(tail_gaps, KEY, "inner")
-                      .filter(F.col("t_active") & F.col("tail_gseq").isNotNull()
-                              & (F.col("tail_gseq") > F.col("t_lseq"))
-                              & (F.expr(f"tail_gt - {g}") > F.col("t_st")))
-                      .select(*KEY, F.col("t_oseq").alias("opened_seq"), F.col("t_st").alias("st"),
-                              F.col("t_status").alias("before"), F.col("t_lseq").alias("gap_lo"),
-                              F.col("tail_hi").alias("gap_hi")))
-        stale_marks = stale_inner.unionByName(tail_stale)
-        stale_marks = date_stale_marks(stale_marks, snapshots, grace_seconds, seq_width, time_width_us)
+    obs = (observations.filter(F.col("status").isin("firing", "suppressed", "resolved"))
+           .withColumns({c: F.lit(None).cast("bigint") for c in ("row_id", "opened_seq", "opened_pos")})
+           .withColumn("last_suppressed_at", F.lit(None).cast("timestamp")))
+    if stored is not None:
+        obs = obs.unionByName(stored.withColumn("seq", F.lit(-1).cast("bigint")), allowMissingColumns=True)
+    if gaps is None:
+        obs = obs.withColumns({c: F.lit(None).cast("bigint") for c in ("gap_seq", "tail_seq")} |
+                              {c: F.lit(None).cast("timestamp") for c in ("gap_at", "tail_at")})
     else:
-        stale_marks = stale_marks.withColumn("stale_seq", F.lit(None).cast("bigint")) \
-            .withColumn("stale_at", F.lit(None).cast("timestamp"))
-
-    episodes = episode_rows(observed, stale_marks.select(*KEY, "opened_seq"))
-
-    after = (F.when(F.col("change").isin("insert", "update"), "firing")
-             .when(F.col("change") == "suppress", "suppressed").when(F.col("change") == "resolve", "resolved"))
-    changes = observed.filter(F.col("change").isNotNull()).select(
-        "seq", "pos", F.col("rt").alias("received_at"), *KEY, F.col("ep_seq").alias("opened_seq"),
-        "change", after.alias("status_after"), "before", F.col("dc").alias("datacenter"))
-    stales = stale_marks.select(
-        F.col("stale_seq").alias("seq"), F.lit(None).cast("int").alias("pos"), F.col("stale_at").alias("received_at"),
-        *KEY, "opened_seq", F.lit("stale").alias("change"), F.lit("stale").alias("status_after"), "before",
-        F.lit(None).cast("string").alias("datacenter"))
-    transitions = changes.unionByName(stales)
-    delta = (F.when((F.col("status_after") == "firing") & ~F.col("before").eqNullSafe(F.lit("firing")), 1)
-             .when(F.col("before").eqNullSafe(F.lit("firing")) & (F.col("status_after") != "firing"), -1)
-             .otherwise(0))
-    transitions = transitions.withColumn("firing_delta", delta)
-    return {"episodes": episodes, "transitions": transitions, "observed": observed}
-
-
-def episode_rows(observed: DataFrame, stale: DataFrame | None = None) -> DataFrame:
-    """One row per episode from its observations.
-
-    Episodes in ``stale`` (key and opened_seq) went stale; without it, observations say so
-    themselves in a column ``went_stale``."""
-    members = observed.filter(F.col("ep_seq").isNotNull())
-    order = F.struct("seq", "pos")
-    episodes = (members.groupBy(*KEY, F.col("ep_seq").alias("opened_seq"), F.col("ep_pos").alias("opened_pos"))
-                .agg(F.max(F.when((F.col("seq") == F.col("ep_seq")) & (F.col("pos") == F.col("ep_pos")), F.col("st")))
-                     .alias("starts_at"),
-                     F.max_by(F.struct("status", "descr", F.col("et").alias("ends_at")), order).alias("last"),
-                     F.max_by(F.struct("dc", "gen", "link", "lt"), F.when(F.col("code") == 1, order)).alias("lf"),
-                     F.max(F.when(F.col("change") == "suppress", F.col("rt"))).alias("last_suppressed_at"),
-                     *([F.max("went_stale").alias("went_stale")] if stale is None else [])))
-    if stale is not None:
-        episodes = episodes.join(stale.withColumn("went_stale", F.lit(True)), KEY + ["opened_seq"], "left")
-    return (episodes
-            .select(*KEY, "opened_seq", "opened_pos",
-                    F.when(F.col("went_stale"), F.lit("stale")).otherwise(F.col("last.status")).alias("status"),
-                    F.col("lf.dc").alias("datacenter"), F.col("last.descr").alias("description"),
-                    "starts_at",
-                    F.when(F.col("last.status") == "resolved", F.col("last.ends_at")).alias("ends_at"),
-                    F.col("lf.gen").alias("generator_url"), F.col("lf.link").alias("link_url"),
-                    F.col("lf.lt").alias("link_text"), "last_suppressed_at"))
-
-
-def date_stale_marks(marks: DataFrame, snapshots: DataFrame, grace_seconds: float,
-                     seq_width: int, time_width_us: int) -> DataFrame:
-    """Date each stale marking: the first snapshot of the source after the gap
-    opened whose clock is past ``starts_at`` plus the grace period."""
-    g = f"make_dt_interval(0, 0, 0, {float(grace_seconds)})"
-    marks = marks.withColumn("__id", F.struct(*KEY, "opened_seq"))
-    id_type = marks.schema["__id"].dataType.simpleString()
-    snap_v = F.struct(F.col("seq").alias("sseq"), F.col("received_at").alias("srt"))
-    vtype = "struct<sseq:bigint,srt:timestamp>"
-    # first snapshot with seq > gap_lo
-    a = (marks.select("__id", "external_url", F.col("gap_lo").alias("seq"), F.lit(1).alias("tb"),
-                      F.lit(None).cast(vtype).alias("v"))
-         .unionByName(snapshots.select(F.lit(None).cast(id_type).alias("__id"), "external_url", "seq",
-                                       F.lit(0).alias("tb"), snap_v.alias("v")))
-         .withColumn("bucket", bucket_of(F.col("seq"), seq_width)))
-    a = last_before(a, ["external_url"], ["seq", "tb"], "v", "first_a", "bucket", descending=True)
-    a = a.filter(F.col("__id").isNotNull()).select("__id", "first_a")
-    # first snapshot with received_at > starts_at + grace
-    b = (marks.select("__id", "external_url", F.expr(f"st + {g}").alias("t"), F.lit(MAX_SEQ).alias("seq"),
-                      F.lit(None).cast(vtype).alias("v"))
-         .unionByName(snapshots.select(F.lit(None).cast(id_type).alias("__id"), "external_url",
-                                       F.col("received_at").alias("t"), "seq", snap_v.alias("v")))
-         .withColumn("bucket", bucket_of(F.unix_micros("t"), time_width_us)))
-    b = last_before(b, ["external_url"], ["t", "seq"], "v", "first_b", "bucket", descending=True)
-    b = b.filter(F.col("__id").isNotNull()).select("__id", "first_b")
-    dated = marks.join(a, "__id").join(b, "__id")
-    pick = F.when(F.col("first_a.sseq") >= F.col("first_b.sseq"), F.col("first_a")).otherwise(F.col("first_b"))
-    return (dated.withColumn("__p", pick)
-            .withColumn("stale_seq", F.col("__p.sseq")).withColumn("stale_at", F.col("__p.srt"))
-            .drop("__p", "first_a", "first_b", "__id"))
+        obs = obs.join(gaps, "seq", "left").join(tails, ["incident_id", "external_url"], "left")
+    rows = obs.select(
+        *[F.unix_micros(c).alias(c) if c in (*_TIMES, "gap_at", "tail_at") else F.col(c).cast(type_of(c)).alias(c)
+          for c in _INPUT])
+    grace_us = int(grace_seconds * 1_000_000)
+    folded = (rows.repartition(*KEY).sortWithinPartitions(*KEY, "seq", "pos")
+              .mapInArrow(lambda batches: fold_batches(batches, grace_us),
+                          ", ".join(f"{c} {type_of(c)}" for c in CHANGE)))
+    return materialize(folded.select(*[F.timestamp_micros(c).alias(c) if c in _TIMES else F.col(c) for c in CHANGE]))
+
+
+def last_snapshots(points: DataFrame, snapshots: DataFrame, seq_width: int) -> DataFrame:
+    """``points`` (with ``external_url`` and ``seq``) and the source's last snapshot before each:
+    ``gap_seq``, ``gap_at``."""
+    snap = "struct<gap_seq:bigint,gap_at:timestamp>"
+    events = snapshots.select("external_url", "seq", F.struct(F.col("seq").alias("gap_seq"),
+                                                              F.col("received_at").alias("gap_at")).alias("snap"))
+    scan = (points.withColumn("snap", F.lit(None).cast(snap)).unionByName(events, allowMissingColumns=True)
+            .withColumn("after", F.col("snap").isNotNull())
+            .withColumn("bucket", bucket_of(F.col("seq"), seq_width)))
+    found = last_before(scan, ["external_url"], ["seq", "after"], "snap", "gap", "bucket", written=False)
+    return found.filter("NOT after").select(*points.columns, "gap.gap_seq", "gap.gap_at")
+
+
+def date_stale(changes: DataFrame, snapshots: DataFrame, grace_seconds: float, time_width_us: int) -> DataFrame:
+    """``changes`` with each stale marking at its snapshot: the first one of the source after the last
+    observation whose clock is past the start plus the grace period."""
+    due = F.struct((F.col("starts_at") + F.expr(f"make_dt_interval(0, 0, 0, {float(grace_seconds)})")).alias("t"),
+                   F.lit(MAX_SEQ).alias("order"))
+    seen = F.struct(F.col("received_at").alias("t"), F.col("seq").alias("order"))
+    marks = changes.filter(F.col("change") == "stale").withColumn("since", F.greatest(due, F.when(F.col("seq").isNotNull(), seen)))
+    snap = F.struct(F.col("seq").alias("seq"), F.col("received_at").alias("received_at"))
+    scan = (marks.select(*[c for c in CHANGE if c not in ("seq", "received_at")], "since.t", "since.order",
+                         F.lit(None).cast("struct<seq:bigint,received_at:timestamp>").alias("snap"))
+            .unionByName(snapshots.select("external_url", F.col("received_at").alias("t"), F.col("seq").alias("order"),
+                                          snap.alias("snap")), allowMissingColumns=True)
+            .withColumn("bucket", bucket_of(F.unix_micros("t"), time_width_us)))
+    dated = last_before(scan, ["external_url"], ["t", "order"], "snap", "first", "bucket", descending=True, written=False)
+    return (changes.filter(~F.col("change").eqNullSafe("stale"))
+            .unionByName(dated.filter(F.col("snap").isNull())
+                         .withColumns({"seq": F.col("first.seq"), "received_at": F.col("first.received_at")})
+                         .select(*CHANGE)))

@@ -1,126 +1,141 @@
-"""Incident state derived from the episode transition log.
-
-Incident titles, tags and bumps depend on the path taken, not on final
-rows (tags only accumulate, and datacenters get overwritten), so they are
-derived from the transitions:
-
-* a *revision* follows each updating webhook that changed an episode of its
-  incident, and each snapshot that changed an episode of one of its own
-  receiver's incidents; none follows creation;
-* at a revision the firing count is the running sum of firing deltas, the
-  title is built from the latest base title, and the tags gain the webhook's
-  tags and every datacenter current on the incident's episodes;
-* bumps are throttled: a candidate (still firing, title changed) is taken
-  only when the last bump is more than the interval old, so only accepted
-  bumps reset the clock.  That recurrence is a fold over each incident's
-  sorted candidate times.
+"""Incident state derived from the episode changes.
+
+Incident titles, tags and bumps depend on the path taken, not on final rows (tags only
+accumulate, and datacenters get overwritten):
+
+* a *revision* follows each updating webhook that changed an episode of its incident, and
+  each snapshot that changed an episode of an incident its own receiver's routes point at;
+  none follows creation;
+* a revision takes the webhook's base title and body, builds the title from the number of
+  firing episodes, and adds the webhook's tags and every datacenter of the incident's episodes;
+* it bumps the incident if alerts are firing, the title changed, and the last bump is more
+  than the interval old.  Only accepted bumps reset the clock.
+
+Episode changes are added up per delivery and incident first.  Each incident's deliveries
+are then sorted by Spark and folded one by one in ``mapInArrow``, with the incident's
+current values as the only state.  The fold starts from an incident's first values, or from
+stored ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import itertools
+from collections import Counter
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.text import adjust_firing_tag, incident_body, incident_title
-from vigil.operators.ordered import bucket_of, last_before, running_sum
-
-
-def revisions(transitions: DataFrame, decisions: DataFrame, snapshot_headers: DataFrame,
-              incidents: DataFrame) -> DataFrame:
-    """One row per (seq, incident_id) revision with its kind and clock."""
-    changed = transitions.groupBy("seq", "incident_id").agg(F.max("received_at").alias("received_at"))
-    hooks = (changed.join(decisions.filter(F.col("decision") == "update").select("seq", "incident_id"),
-                          ["seq", "incident_id"], "left_semi")
-             .withColumn("kind", F.lit("webhook")))
-    snaps = (changed.join(snapshot_headers.select("seq", F.col("receiver_id").alias("snap_receiver")), "seq")
-             .join(incidents.select("incident_id", "receiver_id"), "incident_id")
-             .filter(F.col("snap_receiver") == F.col("receiver_id"))
-             .select("seq", "incident_id", "received_at", F.lit("snapshot").alias("kind")))
-    return hooks.unionByName(snaps)
-
-
-def revision_states(transitions: DataFrame, revs: DataFrame, incidents: DataFrame, headers: DataFrame,
-                    seq_width: int, base_url: str) -> DataFrame:
-    """Per revision: firing_count, base_title, topic_body, title, body, and the
-    values just before it (``prev_*``)."""
-    deltas = transitions.groupBy("incident_id", "seq").agg(F.sum("firing_delta").alias("delta")) \
-        .withColumn("bucket", bucket_of(F.col("seq"), seq_width))
-    counts = running_sum(deltas, ["incident_id"], ["seq"], "delta", "firing_count", "bucket").drop("bucket", "delta")
-    r = (revs.join(counts, ["incident_id", "seq"], "left")
-         .join(headers.select("seq", F.col("base_title").alias("h_title"), F.col("topic_body").alias("h_body")),
-               "seq", "left"))
-    meta = F.when(F.col("kind") == "webhook", F.struct(F.col("h_title").alias("bt"), F.col("h_body").alias("tb")))
-    r = r.withColumn("__m", meta).withColumn("bucket", bucket_of(F.col("seq"), seq_width))
-    r = last_before(r, ["incident_id"], ["seq"], "__m", "__pm", "bucket")
-    inc = incidents.select("incident_id", "base_title", "topic_body", "first_firing", "first_title",
-                           "previous_incident_id", "previous_created_at", "created_at")
-    r = r.join(inc, "incident_id")
-    cur_meta = F.coalesce(F.col("__m"), F.col("__pm"), F.struct(F.col("base_title").alias("bt"),
-                                                                   F.col("topic_body").alias("tb")))
-    r = (r.withColumn("cur", cur_meta)
-         .withColumn("rev_base_title", F.col("cur.bt")).withColumn("rev_topic_body", F.col("cur.tb"))
-         .withColumn("title", incident_title(F.col("rev_base_title"), F.col("firing_count")))
-         .withColumn("body", incident_body(F.col("rev_topic_body"), F.col("previous_incident_id"),
-                                           F.col("previous_created_at"), base_url)))
-    first_body = incident_body(F.col("topic_body"), F.col("previous_incident_id"), F.col("previous_created_at"),
-                               base_url)
-    r = r.withColumn("__s", F.struct("title", "body", "firing_count"))
-    r = last_before(r, ["incident_id"], ["seq"], "__s", "__ps", "bucket")
-    return (r.withColumn("prev_title", F.coalesce(F.col("__ps.title"), F.col("first_title")))
-            .withColumn("prev_body", F.coalesce(F.col("__ps.body"), first_body))
-            .withColumn("prev_count", F.coalesce(F.col("__ps.firing_count"), F.col("first_firing")))
-            .select("incident_id", "seq", "kind", "received_at", "firing_count", "rev_base_title",
-                    "rev_topic_body", "title", "body", "prev_title", "prev_body", "prev_count"))
-
-
-def tag_contributions(transitions: DataFrame, states: DataFrame, headers: DataFrame,
-                      seq_width: int) -> DataFrame:
-    """(incident_id, tag, seq) for every tag a revision adds: the webhook's
-    tags and each datacenter current on an episode at that revision."""
-    ep = ["incident_id", "external_url", "identifier", "opened_seq"]
-    sets = transitions.filter(F.col("change").isin("insert", "update"))
-    w = Window.partitionBy(*ep).orderBy("seq")
-    intervals = (sets.withColumn("until", F.lead("seq").over(w))
-                 .filter(F.col("datacenter").isNotNull())
-                 .select("incident_id", F.col("datacenter").alias("tag"), F.col("seq").alias("since"), "until"))
-    revs = states.select("incident_id", "seq")
-    scan = (intervals.select("incident_id", F.col("since").alias("seq"), F.lit(0).alias("tb"), "tag", "until",
-                             F.lit(None).cast("bigint").alias("rv"))
-            .unionByName(revs.select("incident_id", "seq", F.lit(1).alias("tb"),
-                                     F.lit(None).cast("string").alias("tag"),
-                                     F.lit(None).cast("bigint").alias("until"), F.col("seq").alias("rv")))
-            .withColumn("bucket", bucket_of(F.col("seq"), seq_width)))
-    scan = last_before(scan, ["incident_id"], ["seq", "tb"], "rv", "first_rev", "bucket", descending=True)
-    dcs = (scan.filter(F.col("tag").isNotNull() & F.col("first_rev").isNotNull()
-                       & (F.col("until").isNull() | (F.col("first_rev") < F.col("until"))))
-           .select("incident_id", "tag", F.col("first_rev").alias("seq")))
-    hook_tags = (states.filter(F.col("kind") == "webhook").select("incident_id", "seq")
-                 .join(headers.select("seq", "tags"), "seq")
-                 .select("incident_id", F.explode("tags").alias("tag"), "seq"))
-    return dcs.unionByName(hook_tags)
-
-
-def tag_changes(contribs: DataFrame, incidents: DataFrame) -> DataFrame:
-    """(incident_id, seq) of revisions that add a tag the incident did not have."""
-    first = (contribs.filter(F.col("tag") != "firing")
-             .join(incidents.select("incident_id", "first_tags"), "incident_id")
-             .filter(~F.array_contains(F.col("first_tags"), F.col("tag")))
-             .groupBy("incident_id", "tag").agg(F.min("seq").alias("seq")))
-    return first.select("incident_id", "seq").distinct().withColumn("new_tag", F.lit(True))
-
-
-def throttle(candidates: DataFrame, incidents: DataFrame, interval_seconds: float) -> DataFrame:
-    """Accepted bumps: per incident, candidates in seq order, each taken when
-    the last bump (at first the creation time) is more than the interval older."""
-    g = f"make_dt_interval(0, 0, 0, {float(interval_seconds)})"
-    grouped = (candidates.groupBy("incident_id")
-               .agg(F.array_sort(F.collect_list(F.struct("seq", "received_at"))).alias("c"))
-               .join(incidents.select("incident_id", "created_at"), "incident_id"))
-    fold = (f"aggregate(c, named_struct('last', created_at, 'acc', CAST(array() AS array<struct<seq:bigint,"
-            f"received_at:timestamp>>)), (s, x) -> CASE WHEN s.last < x.received_at - {g} "
-            f"THEN named_struct('last', x.received_at, 'acc', concat(s.acc, array(x))) ELSE s END, s -> s.acc)")
-    return (grouped.select("incident_id", F.explode(F.expr(fold)).alias("b"))
-            .select("incident_id", F.col("b.seq").alias("seq"), F.col("b.received_at").alias("bumped_at")))
+from vigil.functions.text import FIRING_TAG, incident_title
+from vigil.session import materialize
+
+_STRINGS = "array<string>"
+_PLACES = "array<struct<datacenter:string,n:bigint>>"
+_INPUT = {"incident_id": "bigint", "seq": "bigint", "received_at": "bigint", "kind": "string", "receiver_id": "string",
+          "base_title": "string", "plain_title": "string", "topic_body": "string", "tags": _STRINGS, "title": "string",
+          "firing": "bigint", "places": _PLACES, "shown": "bigint", "pointed": "boolean"}
+REVISION = {"incident_id": "bigint", "seq": "bigint", "received_at": "bigint", "kind": "string",
+            "firing_count": "bigint", "firing_now": "bigint", "source_seq": "bigint", "base_title": "string",
+            "topic_body": "string", "title": "string", "tags": _STRINGS, "bumped_at": "bigint", "bumped": "boolean",
+            "revised": "boolean", "revisions": "bigint"}
+_ARROW = {"bigint": pa.int64(), "string": pa.string(), "boolean": pa.bool_(), _STRINGS: pa.list_(pa.string())}
+
+
+class Incident:
+    """Current values of one incident."""
+
+    def __init__(self, row: dict):
+        self.id, self.receiver, self.pointed = row["incident_id"], row["receiver_id"], row["pointed"]
+        self.base, self.plain, self.body, self.title = (row[c] for c in ("base_title", "plain_title", "topic_body", "title"))
+        self.tags, self.bumped_at = set(row["tags"] or []), row["received_at"]
+        self.firing, self.shown, self.source_seq, self.revisions = row["firing"], row["shown"], row["incident_id"], 0
+        self.places: Counter[str] = Counter()
+        self.move(row)
+
+    def move(self, row: dict) -> None:
+        for place in row["places"] or []:
+            self.places[place["datacenter"]] += place["n"]
+
+    def output(self, seq: int | None, at: int | None, kind: str, bumped: bool, revised: bool) -> tuple:
+        return (self.id, seq, at, kind, self.shown, self.firing, self.source_seq, self.base, self.body, self.title,
+                sorted(self.tags), self.bumped_at, bumped, revised, self.revisions)
+
+    def apply(self, row: dict, interval_us: int) -> tuple | None:
+        """Take in a delivery's changes; returns the revision, if one follows."""
+        self.firing += row["firing"]
+        self.move(row)
+        seq, at, kind = row["seq"], row["received_at"], row["kind"]
+        if kind == "webhook" and seq == self.id or kind == "snapshot" and not (
+                self.pointed and row["receiver_id"] == self.receiver):
+            return None
+        text = self.body
+        if kind == "webhook":
+            self.base, self.plain, self.body, self.source_seq = row["base_title"], row["plain_title"], row["topic_body"], seq
+        title = f"{self.plain} ({self.firing} firing)" if self.firing > 0 else self.plain
+        tags = self.tags.union(row["tags"] or [], (p for p, n in self.places.items() if n > 0 and p is not None))
+        tags = tags - {FIRING_TAG} | ({FIRING_TAG} if self.firing > 0 else set())
+        bumped = self.firing > 0 and title != self.title and self.bumped_at < at - interval_us
+        revised = title != self.title or tags != self.tags or (text or "") != (self.body or "")
+        self.title, self.tags, self.shown, self.revisions = title, tags, self.firing, self.revisions + 1
+        if bumped:
+            self.bumped_at = at
+        return self.output(seq, at, kind, bumped, revised)
+
+
+def fold_batches(batches: Iterable[pa.RecordBatch], interval_us: int) -> Iterator[pa.RecordBatch]:
+    """Revisions of sorted rows, and each incident's final values as a row of kind ``final``."""
+    incident = None
+    for b in itertools.chain(batches, [None]):
+        out = []
+        for row in [None] if b is None else b.to_pylist():
+            if row is None or row["seq"] is None:
+                if incident:
+                    out.append(incident.output(None, None, "final", False, False))
+                incident = row and Incident(row)
+            elif revision := incident.apply(row, interval_us):
+                out.append(revision)
+        columns = list(zip(*out)) or [()] * len(REVISION)
+        yield pa.RecordBatch.from_arrays([pa.array(c, _ARROW[t]) for c, t in zip(columns, REVISION.values())], list(REVISION))
+
+
+def place_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` and ``places``: how many more rows each datacenter has, from ``datacenter`` and ``n``."""
+    return (rows.groupBy(*keys, "datacenter").agg(F.sum("n").alias("n")).filter("n != 0 AND datacenter IS NOT NULL")
+            .groupBy(*keys).agg(F.collect_list(F.struct("datacenter", "n")).alias("places")))
+
+
+def revise(changes: DataFrame, starts: DataFrame, deliveries: DataFrame, interval_seconds: float) -> DataFrame:
+    """Revisions of incidents (``REVISION``), and one row of kind ``final`` per incident.
+
+    ``changes``: dated episode changes.  ``starts``: per incident its receiver, whether a route points at it
+    (``pointed``), ``base_title``, ``topic_body``, ``tags``, ``title``, ``bumped_at``, the number of its alert
+    rows that are ``firing`` and their ``places``, and the firing count ``shown``.  ``deliveries``: per
+    ``seq`` its kind, receiver, base title, body and tags.
+
+    Of a revision, ``firing_count`` counts the firing alerts, ``bumped`` says whether it bumps the incident, and
+    ``revised`` whether title, tags or body changed.  A final row has the last revision's ``firing_count`` and
+    the present ``firing_now``.
+    """
+    changes = changes.filter(F.col("change").isNotNull())
+    fires, fired = F.col("status") == "firing", F.col("before").eqNullSafe("firing")
+    places = changes.filter(~F.col("datacenter").eqNullSafe(F.col("datacenter_before")) | (F.col("change") == "insert"))
+    moved = places.select("incident_id", "seq", "datacenter", F.lit(1).alias("n")).unionByName(
+        places.filter("change != 'insert'").select("incident_id", "seq", F.col("datacenter_before").alias("datacenter"),
+                                                   F.lit(-1).alias("n")))
+    events = (changes.groupBy("incident_id", "seq")
+              .agg(F.sum(fires.cast("int") - fired.cast("int")).alias("firing"), F.max("received_at").alias("received_at"))
+              .join(place_counts(moved, ["incident_id", "seq"]), ["incident_id", "seq"], "left")
+              .join(deliveries.select("seq", "kind", "receiver_id", "base_title", "topic_body", "tags"), "seq"))
+    rows = events.unionByName(starts.withColumnRenamed("bumped_at", "received_at"), allowMissingColumns=True) \
+        .withColumns({"received_at": F.unix_micros("received_at"),
+                      "plain_title": incident_title(F.col("base_title"), F.lit(0))})
+    interval_us = int(interval_seconds * 1_000_000)
+    folded = (rows.select(*[F.col(c).cast(t).alias(c) for c, t in _INPUT.items()])
+              .repartition("incident_id").sortWithinPartitions("incident_id", "seq")
+              .mapInArrow(lambda batches: fold_batches(batches, interval_us),
+                          ", ".join(f"{c} {t}" for c, t in REVISION.items())))
+    return materialize(folded.withColumns({c: F.timestamp_micros(c) for c in ("received_at", "bumped_at")}))
 
 
 def assign(incidents: DataFrame, users: DataFrame, groups: DataFrame, enable_assign: bool = True) -> DataFrame:

@@ -11,7 +11,7 @@ the order column and scan in two levels:
    scanned per key across buckets, which is small;
 
 and combine the two.  The result equals the single window over the key.
-Each scan reads its input three times, so its result is written to the
+Each scan reads its input three times, so its result is mostly written to the
 checkpoint folder: later scans then start from a short plan.
 """
 
@@ -54,9 +54,11 @@ def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, ou
 
 
 def last_before(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
-                bucket: str, descending: bool = False) -> DataFrame:
+                bucket: str, descending: bool = False, written: bool = True) -> DataFrame:
     """``out`` = the last non-null ``value`` among the key's rows strictly
-    before this one in ``order`` (strictly after it when ``descending``)."""
+    before this one in ``order`` (strictly after it when ``descending``).
+
+    A result that is read once, from an input that is cheap to read again, need not be ``written``."""
     order_cols = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
     bucket_col = F.col(bucket).desc() if descending else F.col(bucket).asc()
     local_w = Window.partitionBy(*keys, bucket).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
@@ -77,4 +79,5 @@ def last_before(df: DataFrame, keys: list[str], order: list[str], value: str, ou
                .filter(F.col("__side") == 0)
                .select(*keys, bucket, "__carry"))
     joined = _rejoin(local, carried, keys + [bucket], ["__carry"])
-    return materialize(joined.withColumn(out, F.coalesce("__local", "__carry")).drop("__local", "__carry"))
+    result = joined.withColumn(out, F.coalesce("__local", "__carry")).drop("__local", "__carry")
+    return materialize(result) if written else result

@@ -78,19 +78,30 @@ def webhook_decisions(spans: DataFrame, creates: DataFrame) -> DataFrame:
                     "decision", "incident_id"))
 
 
-def incident_spans(creates: DataFrame, spans: DataFrame, bucket_width: int) -> DataFrame:
-    """Incidents with their close and predecessor.
-
-    The closure numbered ``span + 1`` on the route closes the incident of
-    ``span``; the predecessor is the route's previous incident.
-    """
+def closed_spans(creates: DataFrame, spans: DataFrame) -> DataFrame:
+    """``creates`` with ``closed_seq``: the closure numbered ``span + 1`` on the route closes the incident of ``span``."""
     closes = (spans.filter(F.col("entry") == "closure")
               .select(*ROUTE, (F.col("span") - 1).alias("span"), F.col("seq").alias("closed_seq")))
-    inc = null_safe_join(creates, closes, ROUTE + ["span"], "left")
-    inc = inc.withColumn("bucket", bucket_of(F.col("incident_id"), bucket_width)) \
+    return null_safe_join(creates, closes, ROUTE + ["span"], "left")
+
+
+def predecessors(incidents: DataFrame, bucket_width: int) -> DataFrame:
+    """``incidents`` with ``previous_incident_id``, the route's incident before each."""
+    inc = incidents.withColumn("bucket", bucket_of(F.col("incident_id"), bucket_width)) \
         .withColumn("__v", F.col("incident_id"))
-    inc = last_before(inc, ROUTE, ["incident_id"], "__v", "previous_incident_id", "bucket")
-    return inc.drop("__v", "bucket")
+    return last_before(inc, ROUTE, ["incident_id"], "__v", "previous_incident_id", "bucket").drop("__v", "bucket")
+
+
+def shared_closes(closures: DataFrame, open_routes: DataFrame) -> DataFrame:
+    """Closures of every other route that points at the same stored incident as a closed one.
+
+    ``open_routes``: the routes of open stored incidents.  The first closure on any of an incident's
+    routes closes it for all of them.
+    """
+    first = (null_safe_join(open_routes, closures.select("seq", *ROUTE), ROUTE)
+             .groupBy("incident_id").agg(F.min("seq").alias("seq")))
+    others = open_routes.join(first, "incident_id").select("seq", *ROUTE)
+    return others.exceptAll(closures.select("seq", *ROUTE))
 
 
 def probe_incidents(spans: DataFrame, creates: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vigil.operators import ingest
 from vigil.operators.ordered import bucket_of, running_sum
-from vigil.plans.replay import AlertLog, ReplaySettings
+from vigil.plans.replay import AlertLog, ReplaySettings, current_routes
 from vigil.session import materialize, scratch_path
 from vigil.sources.tables import Tables
 from vigil.sources.versions import publish
@@ -146,11 +146,6 @@ def route_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_log(spark, data_dir).snapshot_routed.select("seq", "pos", "alertname", "incident_id")
 
 
-def current_routes(incidents: DataFrame) -> DataFrame:
-    """Each route with the incident it points at: the last one opened."""
-    return incidents.groupBy("receiver_id", "alertname").agg(F.max("incident_id").alias("incident_id"))
-
-
 def open_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per incident an accepted webhook opened.
 
@@ -240,7 +235,11 @@ def incident_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None
 def replay_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      enable_assign: bool = True) -> DataFrame:
     """The final state of every incident, written as table ``incidents`` beside ``routes``."""
-    final = materialize(alert_log(spark, data_dir, enable_assign=enable_assign).final_incidents)
+    log = alert_log(spark, data_dir, enable_assign=enable_assign)
+    final = materialize(log.final_incidents.join(log.assignments(), "incident_id").select(
+        "incident_id", "receiver_id", "alertname", "category_id", "created_at", "closed", "closed_at", "base_title",
+        "topic_body", "title", "body", "tags", "firing_count", "bumped_at", "previous_incident_id", "assignee_type",
+        "assignee_id"))
     return publish(spark, {"incidents": final, "routes": current_routes(final)}, out_dir)["incidents"]
 
 

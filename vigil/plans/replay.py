@@ -13,14 +13,33 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.text import FIRING_TAG, DEFAULT_BASE_URL, adjust_firing_tag, incident_body, incident_title
+from vigil.functions.text import DEFAULT_BASE_URL, FIRING_TAG, incident_body, incident_title
 from vigil.operators import episodes as ep
 from vigil.operators import incidents as inc
 from vigil.operators import ingest, routing
-from vigil.operators.ordered import bucket_of
 from vigil.session import materialize
 
 KEY = ep.KEY
+ROUTE = routing.ROUTE
+
+
+@dataclass
+class StoredState:
+    """What a replay goes on from, instead of from nothing.
+
+    ``incidents``: ``incident_id`` (smaller than every ``seq`` of the log), ``created_at`` and ``closed``; to revise
+    them also route, category, ``base_title``, ``topic_body``, ``title``, ``tags``, ``bumped_at`` and
+    ``previous_incident_id``.  ``alerts``: all their alert rows, with the columns of ``episodes.EPISODE``.
+    ``routes``: the incident that each route points at, open, closed or missing.
+    """
+    incidents: DataFrame
+    alerts: DataFrame
+    routes: DataFrame
+
+
+def current_routes(incidents: DataFrame) -> DataFrame:
+    """Each route with the incident it points at: the last one opened."""
+    return incidents.groupBy(*ROUTE).agg(F.max("incident_id").alias("incident_id"))
 
 
 @dataclass
@@ -35,11 +54,11 @@ class ReplaySettings:
 
 
 class AlertLog:
-    """A landed delivery log with its closures and dimensions."""
+    """A landed delivery log with its closures and dimensions, replayed from nothing or from ``stored``."""
 
     def __init__(self, deliveries: DataFrame, closures: DataFrame, receivers: DataFrame,
                  categories: DataFrame, users: DataFrame | None = None, groups: DataFrame | None = None,
-                 settings: ReplaySettings | None = None):
+                 settings: ReplaySettings | None = None, stored: StoredState | None = None):
         self.deliveries = deliveries
         self.closures = closures.select("seq", "closed_at", "receiver_id", "alertname")
         self.receivers = receivers
@@ -47,6 +66,7 @@ class AlertLog:
         self.users = users
         self.groups = groups
         self.s = settings or ReplaySettings()
+        self.stored = stored
 
     # ----- ingest -------------------------------------------------------
     @cached_property
@@ -91,36 +111,60 @@ class AlertLog:
         return (self.snapshot_rows.filter(F.col("pos").isNotNull())
                 .select("seq", "receiver_id", "alertname").distinct())
 
+    @cached_property
+    def _open_routes(self) -> DataFrame:
+        """Routes that point at an open stored incident."""
+        return self.stored.routes.join(self.stored.incidents.filter("NOT closed").select("incident_id"), "incident_id")
+
     @cached_property
     def spans(self) -> DataFrame:
-        return routing.route_spans(self.headers, self.closures, self._probes, self.widths[0])
+        closures = self.closures.select("seq", *ROUTE)
+        if self.stored:
+            closures = closures.unionByName(routing.shared_closes(closures, self._open_routes))
+        return routing.route_spans(self.headers, closures, self._probes, self.widths[0])
 
     @cached_property
     def creates(self) -> DataFrame:
-        return routing.span_creates(self.spans)
+        created = routing.span_creates(self.spans)
+        if self.stored:
+            held = self._open_routes.select(*ROUTE, F.lit(0).cast("bigint").alias("span"), "incident_id")
+            created = created.unionByName(held).groupBy(*ROUTE, "span").agg(F.min("incident_id").alias("incident_id"))
+        return created
 
     @cached_property
     def decisions(self) -> DataFrame:
         return routing.webhook_decisions(self.spans, self.creates)
 
     @cached_property
-    def incident_base(self) -> DataFrame:
-        """Incidents with route, close, predecessor and first values (T1, J12)."""
-        spans = routing.incident_spans(self.creates, self.spans, self.widths[0])
-        h = self.headers.select(F.col("seq").alias("incident_id"), "received_at", "category_id", "base_title",
-                                "topic_body", "tags", "first_firing", "topic_assignee", "topic_group_assignee")
-        base = spans.join(h, "incident_id")
-        prev = base.select(F.col("incident_id").alias("previous_incident_id"),
-                           F.col("received_at").alias("previous_created_at"))
-        closes = self.closures.select(F.col("seq").alias("closed_seq"), "closed_at")
+    def closes(self) -> DataFrame:
+        """``closed_seq`` of every incident that a route points at during the log; null while it is open."""
+        return (routing.closed_spans(self.creates, self.spans).groupBy("incident_id")
+                .agg(F.min("closed_seq").alias("closed_seq")))
+
+    @cached_property
+    def opened(self) -> DataFrame:
+        """Incidents that webhooks of the log opened, with their first values."""
         first_tags = F.array_sort(F.array_distinct(F.when(
             F.col("first_firing") > 0, F.concat("tags", F.array(F.lit(FIRING_TAG)))).otherwise(F.col("tags"))))
-        return (base.join(prev, "previous_incident_id", "left").join(closes, "closed_seq", "left")
-                .select("incident_id", "receiver_id", "alertname", "category_id",
+        return (self.headers.join(self.decisions.filter("decision = 'create'").select("incident_id"),
+                                  F.col("seq") == F.col("incident_id"))
+                .select("incident_id", "receiver_id", F.col("group_alertname").alias("alertname"), "category_id",
                         F.col("received_at").alias("created_at"), "base_title", "topic_body", "first_firing",
                         incident_title(F.col("base_title"), F.col("first_firing")).alias("first_title"),
-                        first_tags.alias("first_tags"), "previous_incident_id", "previous_created_at",
-                        "closed_seq", "closed_at", "topic_assignee", "topic_group_assignee"))
+                        first_tags.alias("first_tags"), "topic_assignee", "topic_group_assignee"))
+
+    @cached_property
+    def incident_base(self) -> DataFrame:
+        """``opened`` with close and predecessor (T1, J12)."""
+        routed, born = self.opened.select(*ROUTE, "incident_id"), self.opened.select("incident_id", "created_at")
+        if self.stored:
+            routed = routed.unionByName(self.stored.routes.select(*routed.columns))
+            born = born.unionByName(self.stored.incidents.select(*born.columns))
+        before = routing.predecessors(routed, self.widths[0]).select("incident_id", "previous_incident_id")
+        closes = self.closures.select(F.col("seq").alias("closed_seq"), "closed_at")
+        return (self.opened.join(before, "incident_id")
+                .join(born.toDF("previous_incident_id", "previous_created_at"), "previous_incident_id", "left")
+                .join(self.closes.join(closes, "closed_seq"), "incident_id", "left"))
 
     @cached_property
     def snapshot_routed(self) -> DataFrame:
@@ -134,120 +178,151 @@ class AlertLog:
     @cached_property
     def observations(self) -> DataFrame:
         """Routed observations, first per key in each delivery (W1)."""
-        cols = ["incident_id", "external_url", "identifier", "seq", "pos", "received_at", "status",
-                "datacenter", "description", "starts_at", "ends_at", "generator_url", "link_url", "link_text"]
-        hooks = (self.webhook_rows.join(self.decisions.filter(F.col("decision") != "drop")
+        cols = [*KEY, "seq", "pos", "received_at", *[c for c in ep.VALUES if c != "last_suppressed_at"]]
+        parts = (self.webhook_rows.join(self.decisions.filter(F.col("decision") != "drop")
                                         .select("seq", "incident_id"), "seq")
                  .select(*cols))
-        parts = hooks
         if self.s.with_snapshots:
-            parts = hooks.unionByName(self.snapshot_routed.select(*cols))
-        first = (parts.groupBy("incident_id", "external_url", "identifier", "seq")
-                 .agg(F.min_by(F.struct(*[c for c in cols if c not in ("incident_id", "external_url",
-                                                                          "identifier", "seq")]),
-                               F.col("pos")).alias("o")))
-        return first.select("incident_id", "external_url", "identifier", "seq", "o.*")
+            parts = parts.unionByName(self.snapshot_routed.select(*cols))
+        first = (parts.groupBy(*KEY, "seq")
+                 .agg(F.min_by(F.struct(*[c for c in cols if c not in (*KEY, "seq")]), F.col("pos")).alias("o")))
+        return first.select(*KEY, "seq", "o.*")
 
     @cached_property
-    def replayed(self) -> dict[str, DataFrame]:
-        snaps = self.snapshot_headers if self.s.with_snapshots else None
-        return ep.replay(self.observations, snaps, self.incident_base.select("incident_id", "closed_seq"),
-                         self.s.grace_seconds, self.widths[0], self.widths[1])
+    def _held_alerts(self) -> tuple[DataFrame, DataFrame] | tuple[None, None]:
+        """Stored alert rows that the log can change, and the others."""
+        if not self.stored:
+            return None, None
+        rows = self.stored.alerts.join(self.stored.incidents.filter("NOT closed").select("incident_id", F.lit(True).alias("open")),
+                                       "incident_id", "left")
+        active = F.col("status").isin("firing", "suppressed") & F.col("open").isNotNull()
+        return rows.filter(active).select(*ep.EPISODE), rows.filter(~active).select(*ep.EPISODE)
 
-    @property
+    @cached_property
+    def _raw_changes(self) -> DataFrame:
+        held = self._held_alerts[0]
+        if not self.s.with_snapshots:
+            return ep.replay(self.observations, None, None, held, self.s.grace_seconds)
+        sources = self.headers.select("seq", "external_url")
+        pairs = (sources.join(self.decisions.filter("decision != 'drop'"), "seq").select("incident_id", "external_url")
+                 .unionByName(self.snapshot_routed.select("incident_id", "external_url")))
+        if held is not None:
+            pairs = pairs.unionByName(held.select("incident_id", "external_url"))
+        ends = (pairs.distinct().join(self.closes, "incident_id", "left")
+                .select("incident_id", "external_url", F.coalesce("closed_seq", F.lit(ep.MAX_SEQ)).alias("seq")))
+        points = (sources.unionByName(self.snapshot_headers.select("seq", "external_url"))
+                  .withColumn("incident_id", F.lit(None).cast("bigint")).unionByName(ends))
+        found = materialize(ep.last_snapshots(points, self.snapshot_headers, self.widths[0]))
+        tails = found.filter("incident_id IS NOT NULL").select(
+            "incident_id", "external_url", F.col("gap_seq").alias("tail_seq"), F.col("gap_at").alias("tail_at"))
+        gaps = found.filter("incident_id IS NULL").select("seq", "gap_seq", "gap_at")
+        return ep.replay(self.observations, gaps, tails, held, self.s.grace_seconds)
+
+    @cached_property
+    def changes(self) -> DataFrame:
+        """Every change of an episode, with the values it leads to."""
+        changed = self._raw_changes.filter("change IS NOT NULL")
+        if not self.s.with_snapshots:
+            return changed
+        return ep.date_stale(changed, self.snapshot_headers, self.s.grace_seconds, self.widths[1])
+
+    @cached_property
     def episodes(self) -> DataFrame:
-        return self.replayed["episodes"]
+        """Final alert rows, stored ones included."""
+        final = self._raw_changes.filter("last").select(*ep.EPISODE)
+        return final.unionByName(self._held_alerts[1]) if self.stored else final
 
     @property
     def transitions(self) -> DataFrame:
-        return self.replayed["transitions"]
+        return self.changes.withColumn("status_after", F.col("status"))
 
     # ----- incidents ----------------------------------------------------
     @cached_property
     def revisions(self) -> DataFrame:
-        revs = inc.revisions(self.transitions, self.decisions, self.snapshot_headers, self.incident_base)
-        return inc.revision_states(self.transitions, revs, self.incident_base, self.headers, self.widths[0],
-                                   self.s.base_url)
+        """Revisions of every incident, and its final values in a row of kind ``final``."""
+        starts = self.opened.select(
+            "incident_id", "receiver_id", F.lit(True).alias("pointed"), "base_title", "topic_body",
+            F.col("first_tags").alias("tags"), F.col("first_title").alias("title"), F.col("created_at").alias("bumped_at"),
+            F.lit(0).cast("bigint").alias("firing"), F.col("first_firing").alias("shown"))
+        if self.stored:
+            alerts = self.stored.alerts
+            firing = alerts.filter("status = 'firing'").groupBy("incident_id").agg(F.count("*").alias("firing"))
+            places = inc.place_counts(alerts.withColumn("n", F.lit(1)), ["incident_id"])
+            pointed = self.stored.routes.select("incident_id", F.lit(True).alias("pointed")).distinct()
+            starts = starts.unionByName(
+                self.stored.incidents.join(firing, "incident_id", "left").join(places, "incident_id", "left")
+                .join(pointed, "incident_id", "left").na.fill(0, ["firing"]).na.fill(False, ["pointed"])
+                .select(*starts.columns[:-1], F.col("firing").alias("shown"), "places"), allowMissingColumns=True)
+        deliveries = (self.headers.withColumn("kind", F.lit("webhook"))
+                      .unionByName(self.snapshot_headers.withColumn("kind", F.lit("snapshot")), allowMissingColumns=True))
+        return inc.revise(self.changes, starts, deliveries, self.s.bump_seconds)
 
     @cached_property
-    def tag_contributions(self) -> DataFrame:
-        return inc.tag_contributions(self.transitions, self.revisions, self.headers, self.widths[0])
+    def final_values(self) -> DataFrame:
+        return self.revisions.filter("kind = 'final'")
 
-    @cached_property
+    @property
     def revised(self) -> DataFrame:
         """Final title, firing count, tags and revision count per incident (T3)."""
-        last = (self.revisions.groupBy("incident_id")
-                .agg(F.count("*").alias("revisions"),
-                     F.max_by(F.struct("firing_count", "title", "rev_base_title", "rev_topic_body", "body"),
-                              F.col("seq")).alias("last")))
-        added = self.tag_contributions.groupBy("incident_id").agg(F.collect_set("tag").alias("added"))
-        base = self.incident_base.join(last, "incident_id", "left").join(added, "incident_id", "left")
-        count = F.coalesce(F.col("last.firing_count"), F.col("first_firing"))
-        tags = adjust_firing_tag(F.array_union(F.col("first_tags"),
-                                               F.coalesce("added", F.array().cast("array<string>"))), count)
-        return base.select("incident_id", count.cast("bigint").alias("firing_count"),
-                           F.coalesce(F.col("last.title"), F.col("first_title")).alias("title"),
-                           tags.alias("tags"), F.coalesce("revisions", F.lit(0)).cast("bigint").alias("revisions"))
+        return self.final_values.select("incident_id", "firing_count", "title", "tags", "revisions")
 
-    @cached_property
+    @property
     def bumps(self) -> DataFrame:
-        cands = self.revisions.filter((F.col("firing_count") > 0) & (F.col("title") != F.col("prev_title")))
-        return inc.throttle(cands, self.incident_base, self.s.bump_seconds)
-
-    @cached_property
-    def change_feed(self) -> DataFrame:
-        created = self.incident_base.select(F.col("incident_id").alias("seq"), "incident_id",
-                                            F.col("created_at").alias("received_at"), F.lit("created").alias("event"))
-        new_tags = inc.tag_changes(self.tag_contributions, self.incident_base)
-        r = (self.revisions.join(new_tags, ["incident_id", "seq"], "left")
-             .join(self.bumps.select("incident_id", "seq", F.lit(True).alias("bumped")), ["incident_id", "seq"],
-                   "left"))
-        flip = (F.col("firing_count") > 0) != (F.col("prev_count") > 0)
-        revised = ((F.col("title") != F.col("prev_title")) | (F.col("body") != F.col("prev_body"))
-                   | F.coalesce("new_tag", F.lit(False)) | flip)
-        event = F.when(F.coalesce("bumped", F.lit(False)), "bumped").when(revised, "revised").otherwise("alerts_only")
-        snap_rt = self.snapshot_headers.select("seq", F.col("received_at").alias("snap_rt"))
-        rows = (r.join(snap_rt, "seq", "left")
-                .select("seq", "incident_id", F.coalesce("received_at", "snap_rt").alias("received_at"),
-                        event.alias("event")))
-        return created.unionByName(rows)
+        return self.revisions.filter("bumped").select("incident_id", "seq", "bumped_at")
 
-    @cached_property
+    @property
     def refreshed(self) -> DataFrame:
         """Base title and body from the latest webhook that changed an alert (T2)."""
-        hooks = (self.revisions.filter(F.col("kind") == "webhook").groupBy("incident_id")
-                 .agg(F.max_by(F.struct(F.col("seq").alias("source_seq"), F.col("rev_base_title").alias("bt"),
-                                        F.col("rev_topic_body").alias("tb")), F.col("seq")).alias("m")))
-        return (self.incident_base.join(hooks, "incident_id", "left")
-                .select("incident_id", F.coalesce("m.source_seq", "incident_id").alias("source_seq"),
-                        F.when(F.col("m").isNotNull(), F.col("m.bt")).otherwise(F.col("base_title")).alias("base_title"),
-                        F.when(F.col("m").isNotNull(), F.col("m.tb")).otherwise(F.col("topic_body")).alias("topic_body")))
+        return self.final_values.select("incident_id", "source_seq", "base_title", "topic_body")
+
+    @cached_property
+    def change_feed(self) -> DataFrame:
+        created = self.opened.select(F.col("incident_id").alias("seq"), "incident_id",
+                                     F.col("created_at").alias("received_at"), F.lit("created").alias("event"))
+        event = F.when(F.col("bumped"), "bumped").when(F.col("revised"), "revised").otherwise("alerts_only")
+        return created.unionByName(self.revisions.filter("kind != 'final'")
+                                   .select("seq", "incident_id", "received_at", event.alias("event")))
 
     def assignments(self) -> DataFrame:
-        return inc.assign(self.incident_base, self.users, self.groups, self.s.enable_assign)
+        return inc.assign(self.opened, self.users, self.groups, self.s.enable_assign)
+
+    @cached_property
+    def known_incidents(self) -> DataFrame:
+        """Route, category, creation, close and predecessor of every incident, stored or opened."""
+        cols = ["incident_id", *ROUTE, "category_id", "created_at", "previous_incident_id", "previous_created_at",
+                "closed_at"]
+        rows = self.incident_base.select(*cols, F.col("closed_at").isNotNull().alias("closed"))
+        if not self.stored:
+            return rows
+        held = self.stored.incidents
+        if "closed_at" not in held.columns:
+            held = held.withColumn("closed_at", F.lit(None).cast("timestamp"))
+        born = held.select(F.col("incident_id").alias("previous_incident_id"), F.col("created_at").alias("previous_created_at"))
+        closed = self.closes.join(self.closures.select(F.col("seq").alias("closed_seq"), F.col("closed_at").alias("closed_now")),
+                                  "closed_seq").select("incident_id", "closed_now")
+        held = (held.drop("previous_created_at").join(born, "previous_incident_id", "left").join(closed, "incident_id", "left")
+                .withColumns({"closed": F.col("closed") | F.col("closed_now").isNotNull(),
+                              "closed_at": F.coalesce("closed_at", "closed_now")}))
+        return rows.unionByName(held.select(*rows.columns))
 
     @cached_property
     def final_incidents(self) -> DataFrame:
-        """Every incident's final state (route, titles, body, tags, assignee, bump, close)."""
-        bumped = self.bumps.groupBy("incident_id").agg(F.max("bumped_at").alias("last_bump"))
-        b = self.incident_base
-        j = (b.join(self.refreshed.withColumnsRenamed({"base_title": "r_bt", "topic_body": "r_tb"}), "incident_id")
-             .join(self.revised, "incident_id").join(bumped, "incident_id", "left")
-             .join(self.assignments(), "incident_id", "left"))
-        body = incident_body(F.col("r_tb"), F.col("previous_incident_id"), F.col("previous_created_at"),
+        """Every incident's final state (route, titles, body, tags, bump, close)."""
+        values = self.final_values.select("incident_id", "base_title", "topic_body", "title", "tags", "firing_count",
+                                          "firing_now", "bumped_at", "revisions")
+        body = incident_body(F.col("topic_body"), F.col("previous_incident_id"), F.col("previous_created_at"),
                              self.s.base_url)
-        return j.select("incident_id", "receiver_id", "alertname", "category_id", "created_at",
-                        F.col("closed_at").isNotNull().alias("closed"), "closed_at",
-                        F.col("r_bt").alias("base_title"), F.col("r_tb").alias("topic_body"), "title",
-                        body.alias("body"), "tags", "firing_count",
-                        F.coalesce("last_bump", "created_at").alias("bumped_at"), "previous_incident_id",
-                        "assignee_type", "assignee_id")
+        return self.known_incidents.join(values, "incident_id").withColumn("body", body)
+
+    @property
+    def routes(self) -> DataFrame:
+        """Each route with the incident it points at after the log."""
+        opened = self.opened.select(*ROUTE, "incident_id")
+        return current_routes(opened.unionByName(self.stored.routes.select(*opened.columns)) if self.stored else opened)
 
     def firing_now(self) -> DataFrame:
-        """Open incidents with at least one firing episode and their count."""
-        firing = (self.episodes.filter(F.col("status") == "firing").groupBy("incident_id")
-                  .agg(F.count("*").alias("firing_count")))
-        return (self.incident_base.filter(F.col("closed_seq").isNull())
-                .join(firing, "incident_id")
-                .join(self.revised.select("incident_id", "title"), "incident_id")
-                .select("incident_id", "receiver_id", "alertname", "category_id", "title", "firing_count"))
+        """Open incidents with at least one firing alert and their count."""
+        return (self.final_values.filter("firing_now > 0").join(self.opened, "incident_id")
+                .join(self.closes.filter("closed_seq IS NOT NULL"), "incident_id", "left_anti")
+                .select("incident_id", "receiver_id", "alertname", "category_id", self.final_values["title"],
+                        F.col("firing_now").alias("firing_count")))
