@@ -216,7 +216,7 @@ class Model:
     """Sequential replay of accepted deliveries and closures."""
 
     def __init__(self, data_dir: str, with_snapshots: bool = True, grace_seconds: float = 300.0,
-                 bump_seconds: float = 300.0):
+                 bump_seconds: float = 300.0, before: int | None = None):
         self.grace = int(grace_seconds * 1_000_000)
         self.bump = int(bump_seconds * 1_000_000)
         receivers = {r["receiver_id"]: r for r in read(data_dir, "receivers")}
@@ -225,6 +225,8 @@ class Model:
         log = [("d", d.seq, d) for d in self.deliveries if d.reason is None
                and (with_snapshots or d.kind == "webhook")]
         log += [("c", c["seq"], c) for c in closures]
+        if before is not None:
+            log = [e for e in log if (e[2].received_at if e[0] == "d" else to_micros(e[2]["closed_at"])) < before]
         log.sort(key=lambda e: e[1])
         self.open: dict = {}
         self.last_incident: dict = {}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.alert_model import Model, read, to_micros
 from tests.helpers import assert_same, rows
 from vigil.plans import log_jobs, stored_jobs
+from vigil.plans.state_versions import STATE_KEYS
 
 
 def _walk_chains(data_dir):
@@ -83,13 +84,13 @@ def test_daily_versions_written_once(spark, data_root):
     assert write_daily_versions(log, root, "2026-03-29", "2026-03-30") == []
     last = versions.latest_version(spark, root)
     assert last == 20260330
-    alerts = versions.read_version_table(spark, root, last, "alerts")
+    alerts = versions.read_state(spark, root, last, "alerts", STATE_KEYS["alerts"])
     final = log.episodes.select("incident_id", "external_url", "identifier", "opened_seq", "status")
     assert_same(rows(alerts), rows(final), ["incident_id", "external_url", "identifier", "opened_seq"], ["status"])
     marker = versions.read_marker(spark, root, last)
     assert marker["version_date"] == "2026-03-30" and marker["last_seq"] is not None
     before = versions.read_marker(spark, root, 20260329)["last_seq"]
-    incidents = versions.read_version_table(spark, root, 20260329, "incidents")
+    incidents = versions.read_state(spark, root, 20260329, "incidents", STATE_KEYS["incidents"])
     assert incidents.filter(f"closed_seq > {before} OR closed != (closed_at IS NOT NULL)").isEmpty()
 
 
@@ -102,12 +103,16 @@ def test_state_versions_hold_the_rows_of_every_day(spark, data_root, tmp_path):
     assert versions.committed_versions(spark, root) == [int(r["version_date"].strftime("%Y%m%d")) for r in sizes]
     for r in (sizes[14], sizes[-1]):
         vid = int(r["version_date"].strftime("%Y%m%d"))
-        alerts, incidents, routes = (versions.read_version_table(spark, root, vid, t)
+        alerts, incidents, routes = (versions.read_state(spark, root, vid, t, STATE_KEYS[t])
                                      for t in ("alerts", "incidents", "routes"))
         assert [alerts.count(), alerts.filter("status IN ('firing', 'suppressed')").count(), incidents.count(),
                 incidents.filter("NOT closed").count(), routes.count()] == list(r[1:6])
+        day = datetime.combine(r["version_date"], datetime.min.time(), timezone.utc)
+        model = Model(d, before=to_micros(day + timedelta(days=1)))
+        assert_same(rows(incidents), [vars(i) for i in model.incidents.values()], ["incident_id"],
+                    ["title", "tags", "base_title", "topic_body", "bumped_at", "closed_at", "firing_count"])
     final = log_jobs.alert_log(spark, d).episodes
-    assert_same(rows(alerts), rows(final), ["incident_id", "external_url", "identifier", "opened_seq"], final.columns)
+    assert_same(rows(alerts), rows(final), ["incident_id", "external_url", "identifier", "opened_seq"], alerts.columns)
 
     later = log_jobs.alert_log(spark, d)
     later.deliveries = later.deliveries.withColumn("received_at", F.expr("received_at + INTERVAL 31 DAYS"))

@@ -76,16 +76,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df):
+def materialize(df, by: str | None = None):
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Used at stage boundaries of long jobs: a later stage that reads a result
     several times scans compact columnar files instead of recomputing it,
     plans stay short, and a lost executor is recovered from the written
     files rather than from the start of the job.  Each call writes a new
-    folder, so a rerun never reads another run's files.
+    folder, so a rerun never reads another run's files.  ``by`` names a column whose values get
+    a folder each, for readers that need one value at a time.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=by)
     return spark.read.parquet(path)

@@ -5,6 +5,9 @@ a ``_COMMITTED`` marker written last, which records the last applied
 ``seq``.  Readers only see committed versions, so a version is published
 atomically; writing version ``n`` again (a retried batch) rewrites the same
 folder with the same content.
+
+Versions of a growing state may hold only the rows that changed since the version
+before; :func:`read_state` puts them together.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigil.session import scratch_path
 
@@ -69,6 +73,18 @@ def read_version_table(spark: SparkSession, root: str, version: int, name: str)
     return spark.read.parquet(f"{version_path(root, version)}/{name}")
 
 
+def read_state(spark: SparkSession, root: str, version: int, name: str, key: list[str]) -> DataFrame:
+    """A table as of ``version``, where each version holds only the rows that changed: the latest row per ``key``."""
+    paths = [f"{version_path(root, v)}/{name}" for v in committed_versions(spark, root) if v <= version]
+    return latest_rows(spark.read.option("basePath", root).parquet(*paths), key, "v")
+
+
+def latest_rows(rows: DataFrame, key: list[str], order: str) -> DataFrame:
+    """The row with the greatest ``order`` per ``key``, without that column."""
+    rest = [c for c in rows.columns if c not in (order, *key)]
+    return rows.groupBy(*key).agg(F.max_by(F.struct(*rest), order).alias("row")).select(*key, "row.*")
+
+
 def publish(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str | None = None) -> dict[str, DataFrame]:
     """Write ``tables`` as the next version of ``out_dir`` and return them as read back.
 
