@@ -1,5 +1,6 @@
 """Scores on held-out text, and packing as an exact round trip."""
 
+import functools
 import math
 import os
 import zlib
@@ -62,20 +63,82 @@ def test_context_model_predicts_held_out_text(spark):
     words = ["river", "stone", "cloud", "light", "under"]
     texts = [" ".join(words[(i * k + k * k) % 5] for k in range(1, 30)) for i in range(80)]
     docs = spark.createDataFrame([(i, t, 0.0) for i, t in enumerate([*texts, None, "", "QZX " * 9])], SCHEMA)
-    model = context_model.train_model(docs.filter("doc_id < 60").select("text"), table_bits=18)
+    model = context_model.train_model(docs.filter("doc_id < 60").select("text"))
     got = {r["doc_id"]: r for r in context_model.score_texts(docs, model).collect()}
     assert max(got[i]["bits_per_byte"] for i in range(60, 80)) < 1
     assert got[82]["bits_per_byte"] > 4 and got[80]["log10_probability"] == got[81]["log10_probability"] < 0
-    blank = context_model.train_model(docs.limit(0).select("text"), table_bits=18)
+    blank = context_model.train_model(docs.limit(0).select("text"))
     assert abs(context_model.score_texts(docs.filter("doc_id = 81"), blank).first()["bits_per_byte"] - 8) < 1e-6
 
 
-def test_context_model_probabilities_add_up(spark):
-    docs = spark.createDataFrame([("abracadabra",), ("abc",)], "text string")
-    model = context_model.train_model(docs, depth=3, table_bits=18)
-    for context in (b"\0\0\0", b"bra", b"xyz"):
-        codes = np.array([int.from_bytes(context[::-1] + bytes([b]), "big") for b in range(256)], "u8")
-        assert abs(np.exp(context_model.code_lengths(codes, model)).sum() - 1) < 1e-6
+def test_long_texts_give_the_same_strings():
+    texts = ["short", "a longer text than the others " * 3, None, "x" * 21, "end"]
+    whole, cut = (list(context_model.strings(texts, 5, n)) for n in (1000, 20))
+    assert len(whole) == 1 and len(cut) > 6
+    assert np.concatenate([c for _, c, _ in cut]).tolist() == whole[0][1].tolist()
+    sizes = Counter()
+    for first, _, ends in cut:
+        for i, n in enumerate(np.diff(ends, prepend=0)):
+            sizes[first + i] += int(n)
+    assert sizes == {i: len(t or "") + 1 for i, t in enumerate(texts)}
+
+
+def tree_log_probability(texts, text, depth):
+    """Context-tree weighting node by node, as the formulas have it."""
+    zeros, ones = Counter(), Counter()
+
+    def decisions(t):
+        data = bytes(depth) + (t or "").lower().encode() + b"\0"
+        for i in range(depth, len(data)):
+            for k in range(8):
+                yield data[i - depth:i][::-1], f"{data[i]:08b}"[:k], f"{data[i]:08b}"[k] == "1"
+
+    for t in texts:
+        for context, so_far, one in decisions(t):
+            for d in range(depth + 1):
+                (ones if one else zeros)[context[:d], so_far] += 1
+
+    def estimate(node):
+        a, b = zeros[node], ones[node]
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+
+    children = {}
+    for context, so_far in zeros.keys() | ones.keys():
+        if context:
+            children.setdefault((context[:-1], so_far), []).append((context, so_far))
+
+    @functools.cache
+    def weighted(node):
+        if len(node[0]) == depth:
+            return estimate(node)
+        return np.logaddexp(estimate(node), sum(map(weighted, children[node]))) - math.log(2)
+
+    total = 0.0
+    for context, so_far, one in decisions(text):
+        p, left = 0.0, 1.0
+        for d in range(depth + 1):
+            node = context[:d], so_far
+            if not zeros[node] + ones[node]:
+                break
+            own = 1.0 if d == depth else math.exp(estimate(node) - math.log(2) - weighted(node))
+            p += left * own * (ones[node] + 0.5) / (zeros[node] + ones[node] + 1)
+            left *= 1 - own
+        p += left / 2
+        total += math.log10(p if one else 1 - p)
+    return total
+
+
+def test_context_model_equals_the_formulas(spark):
+    texts = ["abracadabra, abracadabra", "the cat sat on the mat", "The bat sat", None, "é"]
+    docs = spark.createDataFrame([(i, t, 0.0) for i, t in enumerate([*texts, "a new text on the mat"])], SCHEMA)
+    for depth in (3, 5):
+        model = context_model.train_model(docs.filter("doc_id < 5").select("text"), depth=depth, part_strings=20)
+        for block_contexts in (1 << 23, 500):
+            got = context_model.score_texts(docs, model, block_contexts=block_contexts).collect()
+            for r in got:
+                text = [*texts, "a new text on the mat"][r["doc_id"]]
+                want = tree_log_probability(texts, text, depth)
+                assert abs(r["log10_probability"] - want) < 0.002 * len((text or "") + " ")
 
 
 def test_word_scores(spark):

@@ -7,25 +7,25 @@ depths: a context that explains its own data better than its longer contexts do
 more weight.
 
 1. Tasks count (context, byte) strings; Spark adds them up over the whole corpus.
-2. Contexts are split by their last two bytes.  Each part weighs its subtrees from the
-   leaves up and sends one row per one-byte context; those (65,536 decisions at most)
-   are weighed together.
-3. From the top down, each context's mixed prediction follows.  Predictions go into
-   a hash table of fixed size, so it can be sent to all executors however large the
-   corpus is.  A context that finds its slot taken by a more frequent one is predicted
-   by its next shorter context; every decision still has probabilities that add up to
-   one.
+2. Contexts are split by their last three bytes.  Each part weighs its subtrees from the
+   leaves up and sends one row per two-byte context; those are weighed together.
+3. From the top down, each context's mixed prediction follows.  Predictions for up to two
+   bytes are a table that fits in memory.  Those of longer contexts grow with the corpus:
+   they are sent to all executors in blocks of a fixed size, one pass over the texts each,
+   and every position of a text belongs to one block.  No context is left out.
 4. Texts are scored where they lie; each distinct string of a batch is looked up once.
 
 Defined results: bytes A-Z are lower-cased; the end of a text is coded as a zero byte; a null
-text is empty and costs its end alone; repeated rows count each time in training; with
-an empty training table every decision has probability one half.
+text is empty and costs its end alone; repeated rows count each time in training; rows that
+repeat an id give one result; with an empty training table every decision has probability
+one half.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -36,8 +36,8 @@ from pyspark.sql import functions as F
 from vigil.llm.shingles import scramble
 from vigil.session import materialize
 
-_CHUNK = 1 << 21
-_SLICE_BITS = 12
+_CHUNK = 1 << 20
+_AREAS = 1 << 20
 #: Log-odds are stored in units of 1/1000.
 _ODDS = 1000.0
 
@@ -51,29 +51,43 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) - steps
 
 
-def strings(texts: list[str | None], depth: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(first text, string codes, end of each text in them)`` for stretches of the texts.
+def string_codes(stream: bytes, depth: int) -> np.ndarray:
+    """A code for every byte after the first ``depth``: the last byte before it first, then the earlier ones, then
+    the byte itself."""
+    data = np.frombuffer(stream, "u1").astype("u8")
+    n = len(data) - depth
+    code = data[depth:].copy()
+    for back in range(1, depth + 1):
+        code |= data[depth - back:depth - back + n] << np.uint64(8 * (depth + 1 - back))
+    return code
 
-    A code holds the last byte before a position first, then the earlier ones, then the byte itself.
+
+def strings(texts: list[str | None], depth: int, at_once: int = _CHUNK) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(first text, string codes, end of each text in them)`` for stretches of about ``at_once`` bytes.
+
+    A longer text comes alone, in several stretches.
     """
     first, size, held = 0, 0, []
     for i, text in enumerate([*texts, None]):
         data = (text or "").encode().lower()
-        if held and (i == len(texts) or size + len(data) > _CHUNK):
-            stream = np.frombuffer(bytes(depth) + bytes(depth).join([*held, b""]), "u1").astype("u8")
-            n = len(stream) - depth
-            code = stream[depth:].copy()
-            for back in range(1, depth + 1):
-                code |= stream[depth - back:depth - back + n] << np.uint64(8 * (depth + 1 - back))
+        if held and (i == len(texts) or size + len(data) > at_once):
+            code = string_codes(bytes(depth) + bytes(depth).join([*held, b""]), depth)
             lengths = np.array([len(h) for h in held])
             stops = np.cumsum(lengths + depth)
-            counted = np.ones(n + 1, bool)
+            counted = np.ones(len(code) + 1, bool)
             for pad in range(1, depth):  # of the zero bytes between texts, the first ends a text
                 counted[stops - pad] = False
-            yield first, code[counted[:n]], np.cumsum(lengths + 1)
+            yield first, code[counted[:-1]], np.cumsum(lengths + 1)
             first, size, held = i, 0, []
-        held.append(data)
-        size += len(data) + depth
+        if len(data) > at_once:
+            data = bytes(depth) + data + b"\0"
+            for at in range(depth, len(data), at_once):
+                piece = data[at - depth:at + at_once]
+                yield i, string_codes(piece, depth), np.array([len(piece) - depth])
+            first = i + 1
+        else:
+            held.append(data)
+            size += len(data) + depth
 
 
 def count_strings(texts: DataFrame, depth: int) -> DataFrame:
@@ -84,7 +98,7 @@ def count_strings(texts: DataFrame, depth: int) -> DataFrame:
             waiting += [np.unique(c, return_counts=True) for _, c, _ in strings(b.column(0).to_pylist(), depth)]
             if sum(len(c) for c, _ in waiting) > _CHUNK:
                 codes, counts, waiting = *add_up([(codes, counts), *waiting]), []
-            if len(codes) > 4 * _CHUNK:  # Spark adds up what a task sends in parts
+            if len(codes) > _CHUNK:  # Spark adds up what a task sends in parts
                 yield from in_batches(codes, counts)
                 codes, counts = codes[:0], counts[:0]
         yield from in_batches(*add_up([(codes, counts), *waiting]))
@@ -99,8 +113,11 @@ def in_batches(codes: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch
 
 
 def add_up(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    codes, place = np.unique(np.concatenate([c for c, _ in counted]), return_inverse=True)
-    return codes, np.bincount(place, np.concatenate([n for _, n in counted]), len(codes)).astype("i8")
+    codes, counts = (np.concatenate([c[i] for c in counted]) for i in (0, 1))
+    order = np.argsort(codes)
+    codes, counts = codes[order], counts[order]
+    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
+    return codes[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
 class Level(NamedTuple):
@@ -131,7 +148,7 @@ def climb(level: Level, steps: int) -> list[Level]:
 
 
 def subtrees(codes: np.ndarray, counts: np.ndarray, depth: int) -> list[Level]:
-    """Levels ``depth`` to 2 of the given strings."""
+    """Levels ``depth`` to 3 of the given strings."""
     context, byte = codes >> np.uint64(8), codes & np.uint64(255)
     keys, bits = [], []
     for k in range(8):
@@ -141,7 +158,7 @@ def subtrees(codes: np.ndarray, counts: np.ndarray, depth: int) -> list[Level]:
     key, one, n = np.concatenate(keys), np.concatenate(bits).astype("f8"), np.tile(counts, 8).astype("f8")
     order = np.argsort(key, kind="stable")
     key, one, n = key[order], one[order], n[order]
-    return climb(weigh(key, n * (1 - one), n * one, None), depth - 2)
+    return climb(weigh(key, n * (1 - one), n * one, None), depth - 3)
 
 
 def descend(levels: list[Level], sure: np.ndarray, left: np.ndarray, leaves: bool) -> Iterator[tuple]:
@@ -165,27 +182,69 @@ def log_odds(sure: np.ndarray, left: np.ndarray) -> np.ndarray:
 
 
 class ContextModel(NamedTuple):
-    """Log-odds of a 1 for every decision; ``check`` tells which context holds a slot."""
+    """Log-odds of a 1 for every decision."""
     depth: int
-    short: np.ndarray  # by the byte's bits so far and one byte of context
-    check: np.ndarray
-    odds: np.ndarray
-
-
-def slots(key: np.ndarray, depth: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    h = scramble(key * np.uint64(16) + np.uint64(depth))
-    return (h >> np.uint64(64 - bits)).astype("i8"), (h % np.uint64(65_535) + np.uint64(1)).astype("u2")
-
-
-def train_model(texts: DataFrame, depth: int = 6, table_bits: int = 24,
-                part_strings: int = 100_000) -> ContextModel:
-    """Learn from the first column of ``texts``, with contexts of 2 to 6 bytes.
-
-    The table has ``2 ** table_bits`` slots of four bytes, 24 bits at most.  A task weighs about
-    ``part_strings`` strings.
-    """
+    short: np.ndarray  # by the byte's bits so far and two bytes of context
+    long: DataFrame | None  # area, hash and log-odds of longer contexts
+    contexts: int  # how many there are of those
+
+
+class Block(NamedTuple):
+    """Longer contexts of some areas: those with the same first bits of their hash lie together."""
+    starts: np.ndarray
+    cells: np.ndarray  # 16 bits of the hash to tell contexts apart, and the log-odds
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which contexts the block has, and their log-odds."""
+        found, odds = np.zeros(len(hashes), bool), np.zeros(len(hashes), "i2")
+        slot = (hashes >> np.uint64(64 - (len(self.starts) - 1).bit_length() + 1)).astype("i8")
+        at, end, check = self.starts[slot], self.starts[slot + 1], (hashes & np.uint64(65_535)).astype("u4")
+        rest = np.flatnonzero(at < end)
+        while len(rest):
+            cell = self.cells[at[rest]]
+            hit = cell >> 16 == check[rest]
+            found[rest[hit]], odds[rest[hit]] = True, (cell[hit] & 65_535).astype("u2").view("i2")
+            rest = rest[~hit]
+            at[rest] += 1
+            rest = rest[at[rest] < end[rest]]
+        return found, odds
+
+
+def hash_contexts(key: np.ndarray, depth: int) -> np.ndarray:
+    return scramble(key * np.uint64(16) + np.uint64(depth))
+
+
+def area_of(last_bytes: np.ndarray) -> np.ndarray:
+    """The area of a context, from its last three bytes."""
+    return (scramble(last_bytes) % np.uint64(_AREAS)).astype("i4")
+
+
+def make_block(rows: pa.Table) -> Block:
+    hashes, bits = rows["hash"].to_numpy().view("u8"), max(1, len(rows).bit_length())
+    order = np.argsort(hashes)
+    slot = (hashes[order] >> np.uint64(64 - bits)).astype("i8")
+    cells = (hashes[order] & np.uint64(65_535)).astype("u4") << 16 | rows["odds"].to_numpy()[order].view("u2")
+    return Block(np.searchsorted(slot, np.arange((1 << bits) + 1)).astype("i4"), cells)
+
+
+def weigh_short(top: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(log-odds by up to two bytes of context, decisions with two, their sure, their left)``."""
+    short = np.zeros((256, 256, 256), "i2")
+    if not len(top):
+        return short.ravel(), *(np.zeros(0, t) for t in ("u8", "f8", "f8"))
+    key, zeros, ones, below = (c.to_numpy() for c in top.columns)
+    levels = climb(weigh(key.view("u8"), zeros, ones, below), 2)
+    n = len(levels[-1].key)
+    for depth, (level, sure, left) in enumerate(descend(levels, np.zeros(n), np.ones(n), False)):
+        short.reshape(256 ** (depth + 1), -1)[level.key.astype("i8")] = log_odds(sure, left)[:, None]
+    return short.ravel(), level.key, sure, left
+
+
+def train_model(texts: DataFrame, depth: int = 5, part_strings: int = 100_000) -> ContextModel:
+    """Learn from the first column of ``texts``, with contexts of 3 to 6 bytes.  A task weighs about
+    ``part_strings`` strings."""
     grams = materialize(count_strings(texts, depth))
-    parts = grams.repartition(max(1, math.ceil(grams.count() / part_strings)), F.shiftright("code", 8 * (depth - 1)))
+    parts = grams.repartition(max(1, math.ceil(grams.count() / part_strings)), F.shiftright("code", 8 * (depth - 2)))
 
     def read(batches) -> list[Level]:
         found = [b for b in batches if len(b)]
@@ -200,86 +259,73 @@ def train_model(texts: DataFrame, depth: int = 6, table_bits: int = 24,
                 [pa.array((last.key >> np.uint64(8)).view("i8")), *map(pa.array, (last.zeros, last.ones, last.weighted))],
                 ["key", "zeros", "ones", "below"])
 
-    top = (parts.mapInArrow(weigh_part, "key long, zeros double, ones double, below double")
-           .groupBy("key").agg(F.sum("zeros"), F.sum("ones"), F.sum("below")).orderBy("key").toArrow())
-    sure, left, short = np.zeros(1 << 16), np.ones(1 << 16), np.zeros(1 << 16, "i2")
-    if len(top):
-        key, zeros, ones, below = (c.to_numpy() for c in top.columns)
-        levels = climb(weigh(key.view("u8"), zeros, ones, below), 1)
-        (root, s, r), (one, s1, r1) = descend(levels, np.zeros(len(levels[1].key)), np.ones(len(levels[1].key)), False)
-        by_root = np.zeros(256, "i2")
-        by_root[root.key.astype("i8")] = log_odds(s, r)
-        short = np.repeat(by_root, 256)
-        at = one.key.astype("i8")
-        sure[at], left[at], short[at] = s1, r1, log_odds(s1, r1)
+    short, above, sure, left = weigh_short(
+        parts.mapInArrow(weigh_part, "key long, zeros double, ones double, below double")
+        .groupBy("key").agg(F.sum("zeros"), F.sum("ones"), F.sum("below")).orderBy("key").toArrow())
 
     def predict_part(batches):
         levels = read(batches)
         if not levels:
             return
-        up = (levels[-1].key >> np.uint64(8)).astype("i8")
+        up = np.searchsorted(above, levels[-1].key >> np.uint64(8))
         for i, (level, s, r) in enumerate(descend(levels, sure[up], left[up], True)):
-            slot, check = slots(level.key, i + 2, table_bits)
-            # One number per context: 24 bits of slot, 8 of frequency (in steps of 9 %), 16 each of check and odds.
-            seen = np.minimum(8 * np.log2(level.zeros + level.ones), 255).astype("i8")
-            entry = np.sort(slot << 40 | seen << 32 | check.astype("i8") << 16 | log_odds(s, r).view("u2"))
-            for at in range(0, len(entry), 1 << 18):
-                yield pa.RecordBatch.from_arrays([pa.array(entry[at:at + (1 << 18)])], ["entry"])
-
-    def fill(table: pa.Table) -> pa.Table:
-        entry = table["entry"].to_numpy()
-        at = entry >> 40 & ((1 << _SLICE_BITS) - 1)
-        checks, values = np.zeros(1 << _SLICE_BITS, "u2"), np.zeros(1 << _SLICE_BITS, "u2")
-        checks[at], values[at] = entry >> 16 & 65_535, entry & 65_535
-        return pa.table({"slice": [table["slice"][0].as_py()], "check": [checks.tobytes()], "odds": [values.tobytes()]})
-
-    # The most frequent context of a slot stays, so a slice has no more rows than slots.
-    slices = (parts.mapInArrow(predict_part, "entry long")
-              .withColumn("slice", F.shiftrightunsigned("entry", 40 + _SLICE_BITS)).repartition("slice")
-              .groupBy("slice", F.shiftrightunsigned("entry", 40).alias("slot")).agg(F.max("entry").alias("entry"))
-              .groupBy("slice").applyInArrow(fill, "slice long, check binary, odds binary"))
-    check, odds = np.zeros(1 << table_bits, "u2"), np.zeros(1 << table_bits, "i2")
-    for row in slices.toLocalIterator():
-        part = slice(row["slice"] << _SLICE_BITS, (row["slice"] + 1) << _SLICE_BITS)
-        check[part], odds[part] = np.frombuffer(row["check"], "u2"), np.frombuffer(row["odds"], "i2")
-    return ContextModel(depth, short, check, odds)
-
-
-def code_lengths(codes: np.ndarray, model: ContextModel) -> np.ndarray:
+            area = area_of(level.key >> np.uint64(8 * i) & np.uint64(0xFFFFFF))
+            columns = [pa.array(area), pa.array(hash_contexts(level.key, i + 3).view("i8")), pa.array(log_odds(s, r))]
+            yield from pa.Table.from_arrays(columns, ["area", "hash", "odds"]).to_batches(1 << 18)
+
+    long = materialize(parts.mapInArrow(predict_part, "area int, hash long, odds short"))
+    return ContextModel(depth, short, long, long.count())
+
+
+def code_lengths(codes: np.ndarray, depth: int, short: np.ndarray, block: Block) -> np.ndarray:
     """Natural logarithm of the probability of each string's last byte."""
-    depth, bits = model.depth, len(model.check).bit_length() - 1
     context, byte, total = codes >> np.uint64(8), codes & np.uint64(255), np.zeros(len(codes))
     for k in range(8):
         so_far = (np.uint64(256) | byte) >> np.uint64(8 - k)
-        odds = model.short[(so_far << np.uint64(8) | context >> np.uint64(8 * (depth - 1))).astype("i8")]
+        odds = short[(so_far << np.uint64(16) | context >> np.uint64(8 * (depth - 2))).astype("i8")]
         open_ = np.arange(len(codes))
-        for d in range(depth, 1, -1):
+        for d in range(depth, 2, -1):
             key = so_far[open_] << np.uint64(8 * d) | context[open_] >> np.uint64(8 * (depth - d))
-            slot, check = slots(key, d, bits)
-            known = model.check[slot] == check
-            odds[open_[known]] = model.odds[slot[known]]
+            known, value = block.find(hash_contexts(key, d))
+            odds[open_[known]] = value[known]
             open_ = open_[~known]
         one = (byte >> np.uint64(7 - k)) & np.uint64(1) > 0
         total -= np.logaddexp(0, np.where(one, -odds, odds) / _ODDS)
     return total
 
 
-def score_texts(docs: DataFrame, model: ContextModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``log10_probability`` of the lower-cased text, and ``bits_per_byte`` (its end counts as one byte)."""
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+def score_block(docs: DataFrame, model: ContextModel, number: int, blocks: int) -> DataFrame:
+    """``id``, ``size`` and the ``logs`` that one block of contexts adds to each text."""
+    rows = model.long.filter(F.pmod("area", F.lit(blocks)) == number).select("hash", "odds").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast((model.short, *make_block(rows)))
+    depth = model.depth
 
     def score(batches):
-        held = ContextModel(*shared.value)
+        short, *block = shared.value
         for b in batches:
-            logs, sizes = np.zeros(len(b)), np.ones(len(b))
-            for first, codes, ends in strings(b.column(1).to_pylist(), held.depth):
+            logs, sizes = np.zeros(len(b)), np.zeros(len(b), "i8")
+            for first, codes, ends in strings(b.column(1).to_pylist(), depth):
                 distinct, place = np.unique(codes, return_inverse=True)
+                values = np.zeros(len(distinct))
+                mine = area_of(distinct >> np.uint64(8 * (depth - 2))) % blocks == number
+                values[mine] = code_lengths(distinct[mine], depth, short, Block(*block))
                 starts = np.append(0, ends[:-1])
-                logs[first:first + len(ends)] = np.add.reduceat(code_lengths(distinct, held)[place], starts)
-                sizes[first:first + len(ends)] = ends - starts
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(logs / np.log(10)), pa.array(-logs / np.log(2) / sizes)],
-                                             [id_col, "log10_probability", "bits_per_byte"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(
-        score, f"`{id_col}` {kind}, log10_probability double, bits_per_byte double")
+                logs[first:first + len(ends)] += np.add.reduceat(values[place], starts)
+                sizes[first:first + len(ends)] += ends - starts
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(sizes), pa.array(logs)], ["id", "size", "logs"])
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(score, f"id {kind}, size long, logs double").dropDuplicates(["id"])
+
+
+def score_texts(docs: DataFrame, model: ContextModel, id_col: str = "doc_id", text_col: str = "text",
+                block_contexts: int = 1 << 23) -> DataFrame:
+    """``id_col``, ``log10_probability`` of the lower-cased text, and ``bits_per_byte`` (its end counts as one byte).
+
+    Contexts are looked up in blocks of about ``block_contexts``."""
+    blocks = max(1, math.ceil(model.contexts / block_contexts))
+    texts = docs.select(F.col(id_col).alias("id"), text_col)
+    scored = reduce(DataFrame.unionByName, [score_block(texts, model, i, blocks) for i in range(blocks)])
+    logs = F.sum("logs")
+    return scored.groupBy(F.col("id").alias(id_col)).agg(
+        (logs / math.log(10)).alias("log10_probability"), (-logs / math.log(2) / F.max("size")).alias("bits_per_byte"))
