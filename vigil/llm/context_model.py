@@ -185,7 +185,7 @@ class ContextModel(NamedTuple):
     """Log-odds of a 1 for every decision."""
     depth: int
     short: np.ndarray  # by the byte's bits so far and two bytes of context
-    long: DataFrame | None  # area, hash and log-odds of longer contexts
+    long: DataFrame  # area and entry of longer contexts: 48 bits of hash, 16 of log-odds
     contexts: int  # how many there are of those
 
 
@@ -197,8 +197,10 @@ class Block(NamedTuple):
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which contexts the block has, and their log-odds."""
         found, odds = np.zeros(len(hashes), bool), np.zeros(len(hashes), "i2")
-        slot = (hashes >> np.uint64(64 - (len(self.starts) - 1).bit_length() + 1)).astype("i8")
-        at, end, check = self.starts[slot], self.starts[slot + 1], (hashes & np.uint64(65_535)).astype("u4")
+        bits = (len(self.starts) - 1).bit_length() - 1
+        slot = (hashes >> np.uint64(64 - bits)).astype("i8")
+        check = (hashes >> np.uint64(48 - bits) & np.uint64(65_535)).astype("u4")
+        at, end = self.starts[slot], self.starts[slot + 1]
         rest = np.flatnonzero(at < end)
         while len(rest):
             cell = self.cells[at[rest]]
@@ -219,12 +221,14 @@ def area_of(last_bytes: np.ndarray) -> np.ndarray:
     return (scramble(last_bytes) % np.uint64(_AREAS)).astype("i4")
 
 
-def make_block(rows: pa.Table) -> Block:
-    hashes, bits = rows["hash"].to_numpy().view("u8"), max(1, len(rows).bit_length())
-    order = np.argsort(hashes)
-    slot = (hashes[order] >> np.uint64(64 - bits)).astype("i8")
-    cells = (hashes[order] & np.uint64(65_535)).astype("u4") << 16 | rows["odds"].to_numpy()[order].view("u2")
-    return Block(np.searchsorted(slot, np.arange((1 << bits) + 1)).astype("i4"), cells)
+def make_block(entries: np.ndarray) -> Block:
+    """A block of up to 2**31 entries."""
+    entries = np.sort(entries)
+    bits = min(32, max(1, len(entries).bit_length()))
+    starts = np.searchsorted(entries, np.arange(1 << bits, dtype="u8") << np.uint64(64 - bits)).astype("i4")
+    cells = (entries >> np.uint64(48 - bits)).astype("u4") << 16
+    cells |= entries.astype("u2")
+    return Block(np.append(starts, np.int32(len(entries))), cells)
 
 
 def weigh_short(top: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -270,10 +274,10 @@ def train_model(texts: DataFrame, depth: int = 5, part_strings: int = 100_000) -
         up = np.searchsorted(above, levels[-1].key >> np.uint64(8))
         for i, (level, s, r) in enumerate(descend(levels, sure[up], left[up], True)):
             area = area_of(level.key >> np.uint64(8 * i) & np.uint64(0xFFFFFF))
-            columns = [pa.array(area), pa.array(hash_contexts(level.key, i + 3).view("i8")), pa.array(log_odds(s, r))]
-            yield from pa.Table.from_arrays(columns, ["area", "hash", "odds"]).to_batches(1 << 18)
+            entry = hash_contexts(level.key, i + 3) & ~np.uint64(65_535) | log_odds(s, r).view("u2")
+            yield from pa.table({"area": area, "entry": entry.view("i8")}).to_batches(1 << 18)
 
-    long = materialize(parts.mapInArrow(predict_part, "area int, hash long, odds short"))
+    long = materialize(parts.mapInArrow(predict_part, "area int, entry long"))
     return ContextModel(depth, short, long, long.count())
 
 
@@ -296,8 +300,8 @@ def code_lengths(codes: np.ndarray, depth: int, short: np.ndarray, block: Block)
 
 def score_block(docs: DataFrame, model: ContextModel, number: int, blocks: int) -> DataFrame:
     """``id``, ``size`` and the ``logs`` that one block of contexts adds to each text."""
-    rows = model.long.filter(F.pmod("area", F.lit(blocks)) == number).select("hash", "odds").toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast((model.short, *make_block(rows)))
+    entries = model.long.filter(F.pmod("area", F.lit(blocks)) == number).select("entry").toArrow()["entry"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast((model.short, *make_block(entries.view("u8"))))
     depth = model.depth
 
     def score(batches):
@@ -305,12 +309,12 @@ def score_block(docs: DataFrame, model: ContextModel, number: int, blocks: int)
         for b in batches:
             logs, sizes = np.zeros(len(b)), np.zeros(len(b), "i8")
             for first, codes, ends in strings(b.column(1).to_pylist(), depth):
-                distinct, place = np.unique(codes, return_inverse=True)
-                values = np.zeros(len(distinct))
-                mine = area_of(distinct >> np.uint64(8 * (depth - 2))) % blocks == number
-                values[mine] = code_lengths(distinct[mine], depth, short, Block(*block))
+                mine = area_of(codes >> np.uint64(8 * (depth - 2))) % blocks == number
+                distinct, place = np.unique(codes[mine], return_inverse=True)
+                values = np.zeros(len(codes))
+                values[mine] = code_lengths(distinct, depth, short, Block(*block))[place]
                 starts = np.append(0, ends[:-1])
-                logs[first:first + len(ends)] += np.add.reduceat(values[place], starts)
+                logs[first:first + len(ends)] += np.add.reduceat(values, starts)
                 sizes[first:first + len(ends)] += ends - starts
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(sizes), pa.array(logs)], ["id", "size", "logs"])
 
