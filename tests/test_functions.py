@@ -1,7 +1,8 @@
 """Column expressions on hand-made rows: links, titles, tags, bodies and
 display text, including odd values (nulls, blanks, non-ASCII, bad URLs)."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
+from urllib.parse import parse_qs, urlsplit
 from urllib.parse import unquote
 
 import pytest
@@ -20,10 +21,13 @@ def _one(spark, col, url, start=START, end=END):
     return df.select(col(F.col("url"), F.col("s"), F.col("e")).alias("out")).first()["out"]
 
 
-def test_graph_window(spark):
-    got = _one(spark, links.graph_window_url, "https://m.example/graph?g0.expr=mymetric&g0.tab=1")
-    assert got == ("https://m.example/graph?g0.expr=mymetric&g0.tab=0&g0.range_input=4771s"
-                   "&g0.end_input=2023-02-11T09%3A20%3A00.500Z")
+def test_graph_window_shows_the_alert_and_five_minutes_around(spark):
+    got = _one(spark, links.graph_window_url, "https://tsdb.example/graph?g0.tab=1&g0.stacked=1&g0.expr=queue_depth%3E40")
+    query = parse_qs(urlsplit(got).query)
+    shown_until = datetime.fromisoformat(query["g0.end_input"][0])
+    assert abs(shown_until - (END + timedelta(minutes=5))) < timedelta(milliseconds=1)
+    assert abs(int(query["g0.range_input"][0].removesuffix("s")) - (END - START + timedelta(minutes=10)).total_seconds()) <= 1
+    assert (query["g0.tab"], query["g0.stacked"], query["g0.expr"]) == (["0"], ["1"], ["queue_depth>40"])
 
 
 def test_graph_window_duplicates_and_fragment(spark):

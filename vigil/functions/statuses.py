@@ -33,3 +33,13 @@ def status_group(status: Column) -> Column:
             .when(status.isin("resolved", "suppressed"), "resolved_or_suppressed")
             .when(status == "stale", "stale")
             .otherwise("other"))
+
+
+def is_json(text: Column) -> Column:
+    """Whether a text is one JSON value and nothing else.
+
+    ``from_json`` ignores text after the first value.  Wrapped in brackets, a valid
+    text is an array of exactly one element.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(wrapped) == 1, F.lit(False))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.statuses import normalized_status, payload_time
+from vigil.functions.statuses import is_json, normalized_status, payload_time
 from vigil.functions.text import base_title, payload_tags
 from vigil.sources.schemas import ENVELOPE_SCHEMA, LOOSE_ARRAYS, RAW_ALERT
 
@@ -29,14 +29,9 @@ def parse_envelopes(deliveries: DataFrame) -> DataFrame:
     null when the member is absent, null or not an array.  Bodies that do not fit
     the schema are parsed again with the elements as text, so an element that is not
     an object becomes an alert without values instead of voiding the array.
-
-    ``from_json`` ignores text after the first value.  Wrapped in brackets, a valid
-    body is an array of exactly one element.
     """
     body = F.from_json("payload", ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
     parsed = deliveries.withColumn("body", body)
-    wrapped = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
-    json_ok = F.coalesce(F.size(wrapped) == 1, F.lit(False))
     loose = F.from_json("payload", LOOSE_ARRAYS)
 
     def listed(name: str) -> Column:
@@ -44,7 +39,7 @@ def parse_envelopes(deliveries: DataFrame) -> DataFrame:
         return F.when(F.col("body._corrupt_record").isNull(), F.col("body")[name]).otherwise(elements)
 
     alerts_raw = F.when(F.col("kind") == "snapshot", listed("data")).otherwise(listed("alerts"))
-    return parsed.withColumn("json_ok", json_ok).withColumn("alerts_raw", alerts_raw)
+    return parsed.withColumn("json_ok", is_json(F.col("payload"))).withColumn("alerts_raw", alerts_raw)
 
 
 def _firing_without_start(alerts: Column) -> Column:

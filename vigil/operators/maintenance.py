@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.statuses import payload_time
+from vigil.functions.statuses import is_json, payload_time
 from vigil.operators.topics import ALERTS_SLUG, trimmed_integer
 
 HISTORY_FIELD = "prom_alert_history"
@@ -62,7 +62,7 @@ def import_legacy_history(topic_fields: DataFrame, topics: DataFrame) -> DataFra
     qualifying = (topics.select("topic_id", "closed", "deleted_at").join(versions, "topic_id", "left")
                   .filter(F.coalesce("v2", F.lit(False)) | (F.col("deleted_at").isNull() & ~F.col("closed")))
                   .select("topic_id"))
-    hist = (topic_fields.filter(F.col("name") == HISTORY_FIELD)
+    hist = (topic_fields.filter((F.col("name") == HISTORY_FIELD) & is_json(F.col("value")))
             .select("topic_id", F.from_json("value", "alerts array<string>").alias("h"))
             .filter(F.col("h.alerts").isNotNull())
             .join(qualifying, "topic_id", "left_semi"))
@@ -81,7 +81,7 @@ def receiver_routes(receivers: DataFrame) -> DataFrame:
     """Each member of a receiver's routing map as a (route, incident) row.  Values keep
     their JSON type: the text ``"12"`` is no incident id."""
     m = F.from_json("topic_map", "map<string,variant>")
-    rows = receivers.select("receiver_id", F.explode(m).alias("alertname", "value"))
+    rows = receivers.filter(is_json(F.col("topic_map"))).select("receiver_id", F.explode(m).alias("alertname", "value"))
     return (rows.filter(F.schema_of_variant("value") == "BIGINT")
             .select("receiver_id", "alertname", F.col("value").cast("bigint").alias("incident_id")))
 
