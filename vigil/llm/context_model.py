@@ -319,7 +319,9 @@ def score_block(docs: DataFrame, model: ContextModel, number: int, blocks: int)
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(sizes), pa.array(logs)], ["id", "size", "logs"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(score, f"id {kind}, size long, logs double").dropDuplicates(["id"])
+    scored = materialize(docs.mapInArrow(score, f"id {kind}, size long, logs double").dropDuplicates(["id"]))
+    shared.destroy()  # one block at a time is held in memory
+    return scored
 
 
 def score_texts(docs: DataFrame, model: ContextModel, id_col: str = "doc_id", text_col: str = "text",

@@ -62,7 +62,9 @@ def score_block(docs: DataFrame, counts: pa.Table) -> DataFrame:
                                 ((np.arange(len(place) + 1), pa.int64()), (hits, pa.int64()), (sums, pa.float64())))],
                 ["id", "n_words", "known", "logs"])
 
-    return docs.mapInArrow(score, "id long, n_words long, known long, logs double").dropDuplicates(["id"])
+    scored = materialize(docs.mapInArrow(score, "id long, n_words long, known long, logs double").dropDuplicates(["id"]))
+    shared.destroy()  # one block at a time is held in memory
+    return scored
 
 
 def score_by_words(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
