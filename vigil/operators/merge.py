@@ -23,6 +23,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.operators.ordered import bucket_of, running_sum
+from vigil.session import materialize
+
 KEY = ["topic_id", "external_url", "identifier"]
 VALUE_COLUMNS = ["status", "datacenter", "description", "ends_at", "generator_url", "link_url", "link_text"]
 
@@ -111,6 +114,29 @@ def mark_stale(snapshot_headers: DataFrame, listed: DataFrame, stored: DataFrame
             .select("seq", "row_id", *KEY))
 
 
+def stale_topics(snapshot_headers: DataFrame, listed: DataFrame, stored: DataFrame, topics: DataFrame,
+                 time_width_us: int, grace_seconds: float = 300.0) -> DataFrame:
+    """``topic_id`` of the rows that :func:`mark_stale` pairs with a snapshot, without building the pairs.
+
+    A row goes stale when its source sent more snapshots after its grace period than list it.  Both are
+    counted: the first by a bucketed scan along the source, the second from the listed alerts."""
+    grace = F.expr(f"make_dt_interval(0, 0, 0, {float(grace_seconds)})")
+    active = materialize(stored.filter("active").join(open_topics(topics), "topic_id", "left_semi")
+                         .select(F.col("id").alias("row_id"), *KEY, (F.col("starts_at") + grace).alias("due")))
+    # The scan runs back in time, so that its count is that of the later snapshots; at one moment rows come first.
+    points = (active.select("external_url", (-F.unix_micros("due")).alias("back"), F.lit(0).alias("one"), "row_id", "topic_id")
+              .unionByName(snapshot_headers.select("external_url", (-F.unix_micros("received_at")).alias("back"),
+                                                   F.lit(1).alias("one")), allowMissingColumns=True)
+              .withColumn("bucket", bucket_of(F.col("back"), time_width_us)))
+    sent = running_sum(points, ["external_url"], ["back", "one"], "one", "sent", "bucket").filter("one = 0 AND sent > 0")
+    lists = (listed.select("seq", "topic_id", "identifier").distinct()
+             .join(snapshot_headers.select("seq", "received_at", "external_url"), "seq"))
+    seen = lists.join(active, KEY).filter("received_at > due").groupBy("row_id").agg(F.count("*").alias("seen"))
+    return (sent.join(seen, "row_id", "left").filter(F.col("sent") > F.coalesce("seen", F.lit(0)))
+            .select("topic_id").distinct())
+
+
 def changed_incidents(upserts: DataFrame, resolves: DataFrame, stales: DataFrame) -> DataFrame:
+    """Topics with an inserted or updated alert, a resolved or suppressed one, or a stale one."""
     return (upserts.filter(F.col("action").isin("insert", "update")).select("topic_id")
             .unionByName(resolves.select("topic_id")).unionByName(stales.select("topic_id")).distinct())

@@ -296,16 +296,23 @@ def resolve_and_suppress(spark: SparkSession, data_dir: str, day: str = BATCH_DA
     return merge.resolve_and_suppress(merge_batch(spark, data_dir, day), merge.stored_alerts(t.alert_rows))
 
 
-def mark_stale(spark: SparkSession, data_dir: str, day: str = BATCH_DAY, grace_seconds: float = 300.0) -> DataFrame:
-    t = Tables(spark, data_dir)
-    log = _day_log(spark, data_dir, day)
-    listed_rows = log.snapshot_rows.filter(F.col("pos").isNotNull() & F.col("status").isin("firing", "suppressed"))
-    routed = merge.keep_open(merge.route_to_topics(listed_rows, maintenance.receiver_routes(t.receivers),
-                                                   "alertname"), t.topics)
-    return merge.mark_stale(log.snapshot_headers, routed.select("seq", "topic_id", "identifier"),
-                            merge.stored_alerts(t.alert_rows), t.topics, grace_seconds)
+def _listed_alerts(log: AlertLog, t: Tables) -> DataFrame:
+    """Firing and suppressed alerts that snapshots list, in the open topics of their routes."""
+    rows = log.snapshot_rows.filter(F.col("pos").isNotNull() & F.col("status").isin("firing", "suppressed"))
+    routed = merge.route_to_topics(rows, maintenance.receiver_routes(t.receivers), "alertname")
+    return merge.keep_open(routed, t.topics).select("seq", "topic_id", "identifier")
 
 
-def changed_incidents(spark: SparkSession, data_dir: str, day: str = BATCH_DAY) -> DataFrame:
-    return merge.changed_incidents(upsert_firing(spark, data_dir, day), resolve_and_suppress(spark, data_dir, day),
-                                   mark_stale(spark, data_dir, day))
+def mark_stale(spark: SparkSession, data_dir: str, day: str = BATCH_DAY, grace_seconds: float = 300.0) -> DataFrame:
+    """Stored alerts that a snapshot of the day leaves out, one row per snapshot and alert."""
+    t, log = Tables(spark, data_dir), _day_log(spark, data_dir, day)
+    return merge.mark_stale(log.snapshot_headers, _listed_alerts(log, t), merge.stored_alerts(t.alert_rows), t.topics,
+                            grace_seconds)
+
+
+def changed_incidents(spark: SparkSession, data_dir: str, day: str = BATCH_DAY, grace_seconds: float = 300.0) -> DataFrame:
+    """Incidents that the day's merge into the stored alerts changes."""
+    t, log = Tables(spark, data_dir), _day_log(spark, data_dir, day)
+    stale = merge.stale_topics(log.snapshot_headers, _listed_alerts(log, t), merge.stored_alerts(t.alert_rows), t.topics,
+                               log.widths[1], grace_seconds)
+    return merge.changed_incidents(upsert_firing(spark, data_dir, day), resolve_and_suppress(spark, data_dir, day), stale)
