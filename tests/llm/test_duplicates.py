@@ -90,6 +90,23 @@ def test_repeated_strings(spark):
         assert got[i]["n_spans"] == len([s for s in bytes(gone).split(b"\0") if s])
 
 
+def test_passages_around_the_length_of_a_string(spark):
+    """Passages of 50 to 120 words, each in two texts: those of 400 bytes or more go, shorter ones stay."""
+    r = random.Random(9)
+
+    def some(n: int) -> str:
+        return " ".join("".join(r.choices("abcdefghij", k=r.randint(2, 9))) for _ in range(n))
+
+    passages = [some(n) for n in range(50, 121, 5)]
+    # The digits beside a passage differ, so that no neighbouring letter is shared by chance.
+    docs = [(2 * i + k, f"{some(80)} {k} {p} {k} {some(60)}", None) for i, p in enumerate(passages) for k in (0, 1)]
+    got = {r["doc_id"]: r for r in suffix_dedup.drop_repeated_strings(spark.createDataFrame(docs, SCHEMA)).collect()}
+    for i, p in enumerate(passages):
+        shared = len(f" {p} ")
+        assert [got[2 * i + k]["n_removed"] for k in (0, 1)] == [shared if shared >= 400 else 0] * 2
+    assert {len(p) >= 400 for p in passages} == {False, True}
+
+
 def test_merge_never_needs_known_prefixes():
     r = random.Random(4)
     runs = [sorted(bytes(r.choices(b"ab", k=r.randint(1, 12))) for _ in range(r.randint(0, 30))) for _ in range(7)]
