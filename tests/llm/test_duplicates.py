@@ -58,10 +58,11 @@ def test_near_duplicates(spark, group_shingles):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, c in want.items() if i == c}
 
 
-def test_repeated_passages(spark):
+@pytest.mark.parametrize("frequent_from", [2_000, 3])
+def test_repeated_passages(spark, frequent_from):
     texts = made_up_texts(2)
     docs = spark.createDataFrame([(i, t, "other") for i, t in enumerate(texts)], SCHEMA).repartition(3)
-    got = {r["doc_id"]: r for r in substring_dedup.drop_repeated_passages(docs).collect()}
+    got = {r["doc_id"]: r for r in substring_dedup.drop_repeated_passages(docs, frequent_from=frequent_from).collect()}
     seen = set()
     for i, t in enumerate(texts):
         words = (t or "").encode().split()

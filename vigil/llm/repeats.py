@@ -29,18 +29,24 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def repeated_filter(anchors: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
-    """Bitmap over the leading ``bits`` of all ``anchor`` values whose ``n`` add up to 2 or more."""
+def repeated_filters(anchors: DataFrame, least: tuple[int, ...], bits: int = FILTER_BITS) -> list[np.ndarray]:
+    """For each number in ``least``, a bitmap over the leading ``bits`` of all ``anchor`` values whose ``n`` add up to it."""
     slot = F.shiftrightunsigned("anchor", 64 - bits) + 1
-    rows = (anchors.groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1")
-            .groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bitmap")).toArrow())
-    out = np.zeros(max(1 << (bits - 3), 4096), "u1")
-    for bucket, bitmap in zip(rows["bucket"].to_pylist(), rows["bitmap"].to_pylist(), strict=True):
-        out[4096 * (bucket - 1):4096 * bucket] = np.frombuffer(bitmap, "u1")
+    marks = [F.bitmap_construct_agg(F.when(F.col("n") >= m, F.bitmap_bit_position(slot))).alias(f"least_{m}") for m in least]
+    rows = (anchors.groupBy("anchor").agg(F.sum("n").alias("n")).filter(F.col("n") >= min(least))
+            .groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(*marks).toArrow())
+    out = [np.zeros(max(1 << (bits - 3), 4096), "u1") for _ in least]
+    for bucket, *bitmaps in zip(*(c.to_pylist() for c in rows.columns), strict=True):
+        for filled, bitmap in zip(out, bitmaps, strict=True):
+            filled[4096 * (bucket - 1):4096 * bucket] = np.frombuffer(bitmap, "u1")
     return out
 
 
+def repeated_filter(anchors: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
+    """Bitmap over the leading ``bits`` of all ``anchor`` values whose ``n`` add up to 2 or more."""
+    return repeated_filters(anchors, (2,), bits)[0]
+
+
 def in_filter(values: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     """Whether each 64-bit value's bit is set."""
     slot = values >> np.uint64(64 - (len(bitmap).bit_length() + 2))
