@@ -15,8 +15,8 @@ depth.  The tree is built in parts:
 3. each part is small and gives one subtree.  It is built from the root down, one word a level, and
    only below nodes that several suffixes share.
 
-Of equal windows in one batch of documents only the first is passed on, so a passage found
-in every document costs one row per batch.
+Documents are read in batches of about 4 MB of text.  Of equal windows in one batch only the
+first is passed on, so a passage found in every document costs one row per batch.
 
 Defined results: a null text has no words; repeated rows with one id count as one
 document; texts shorter than a window stay whole; an empty table stays empty.
@@ -169,8 +169,10 @@ def repeated_windows(texts: DataFrame, length: int, frequent_from: int) -> DataF
 
     def collect(batches):
         for b in batches:
-            yield candidate_suffixes(b.column(0).to_pylist(), [(t or "").encode() for t in b.column(1).to_pylist()],
-                                     length, *filters.value)
+            ids, docs = b.column(0).to_pylist(), [(t or "").encode() for t in b.column(1).to_pylist()]
+            cuts = starts_of(np.cumsum([len(t) for t in docs]) >> 22).tolist()
+            for first, end in zip(cuts, [*cuts[1:], len(docs)], strict=True):
+                yield candidate_suffixes(ids[first:end], docs[first:end], length, *filters.value)
 
     def compare(batches):
         for part in whole_parts(batches):
