@@ -66,3 +66,28 @@ def test_resolution_times(spark, replayed):
         at = [s[max(0, math.ceil(p * len(s)) - 1)] if s else None for p in (0.5, 0.9, 0.99)]
         want.append(dict(alertname=name, n=len(episodes), p50=at[0], p90=at[1], p99=at[2]))
     assert_same(rows(log_jobs.resolution_time_quantiles(spark, data_dir)), want, ["alertname"], ["n", "p50", "p90", "p99"])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_incident_alert_report(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    headings = {"firing": "Firing", "suppressed": "Silenced", "stale": "Stale", "resolved": "History"}
+    topics = defaultdict(lambda: defaultdict(list))
+    for r in sorted(read(data_dir, "alert_rows"), key=lambda r: r["id"]):
+        if r["status"] in headings:
+            topics[r["topic_id"]][r["status"], r["datacenter"]].append(r)
+    want = []
+    for topic, groups in topics.items():
+        position, collapsed = 0, False
+        for status, title in headings.items():
+            places = sorted((d for s, d in groups if s == status), key=lambda d: (d is None, d or ""))
+            total = sum(len(groups[status, d]) for d in places)
+            collapsed |= total > 30
+            for d in places:
+                position += 1
+                want.append(dict(topic_id=topic, status=status, datacenter=d, heading=title, group_position=position,
+                                 alert_count=len(groups[status, d]), status_total=total, collapsed=collapsed,
+                                 first_external_url=groups[status, d][0]["external_url"],
+                                 show_description=any(r["description"] for r in groups[status, d])))
+    got = stored_jobs.incident_alert_report(spark, data_dir)
+    assert_same(rows(got), want, ["topic_id", "status", "datacenter"], got.columns)
