@@ -10,6 +10,7 @@ from tests.alert_model import Model, flat_alert, read
 from tests.helpers import assert_same, rows
 from vigil.operators import ingest, maintenance
 from vigil.plans import log_jobs
+from vigil.sources.schemas import DELIVERIES_SCHEMA
 
 COLS = ["alertname", "identifier", "status", "datacenter", "description", "starts_at", "ends_at",
         "generator_url", "link_url", "link_text"]
@@ -101,3 +102,21 @@ def test_odd_history_and_routes(spark):
     receivers = spark.createDataFrame([("r", '{"Disk":12,"Load":"13","Net":1.5,"Up":null}'), ("s", None)],
                                       "receiver_id string, topic_map string")
     assert [tuple(r) for r in maintenance.receiver_routes(receivers).collect()] == [("r", "Disk", 12)]
+
+
+def test_validated_alerts_are_held_once(spark):
+    """Alerts are read into their columns while parsing, and the envelope no longer repeats them (made-up rows)."""
+    body = json.dumps({"externalURL": "http://source.example", "alerts": [
+        {"status": "firing", "labels": {"id": "a"}, "startsAt": "2026-03-01T00:00:00Z"}, {"status": "firing"}]})
+    deliveries = spark.createDataFrame([(1, None, "r", "webhook", body)], DELIVERIES_SCHEMA)
+    receivers = spark.createDataFrame([("r", 1)], "receiver_id string, category_id long")
+    row = ingest.validate(deliveries, receivers, receivers.select("category_id")).first()
+    assert not {"alerts", "data"} & set(row.body.asDict())
+    assert [(a.identifier, a.status) for a in row.alerts] == [("a", "firing"), ("", "firing")]
+    assert row.firing == 2 and row.reason == "firing_without_start"
+
+
+def test_copies_count_once(spark):
+    """Made-up rows: one seq landed three times, and two rows without one."""
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (2, "b"), (None, "c"), (None, "c")], "seq long, payload string")
+    assert sorted(r.payload for r in ingest.without_copies(rows).collect()) == ["a", "b", "c"]

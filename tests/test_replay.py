@@ -7,6 +7,7 @@ import pytest
 
 from tests.alert_model import Model, read
 from tests.helpers import assert_same, rows
+from vigil.operators import episodes
 from vigil.plans import log_jobs
 
 EP_COLS = ["status", "datacenter", "description", "starts_at", "ends_at", "generator_url", "link_url", "link_text",
@@ -164,3 +165,13 @@ def test_unmatched_assignees(spark, data_dir, model):
                  receiver_unmatched=left[r], receiver_incidents=every[r]) for (r, k, n), ids in found.items()]
     assert_same(rows(log_jobs.incident_assignment_audit(spark, data_dir)), want, ["receiver_id", "assignee_type", "name"],
                 ["incidents", "last_incident_id", "receiver_unmatched", "receiver_incidents"])
+
+
+def test_only_first_report_of_a_delivery_counts():
+    """Made-up rows: of one delivery's reports on an alert, a later one changes nothing, even if the first is ignored."""
+    fold, out, key = episodes.AlertFold(0), [], (1, "http://source.example", "a")
+    for seq, pos, status in ((1, 0, "firing"), (1, 1, "resolved"), (2, 0, "pending"), (2, 1, "resolved")):
+        fold.apply(out, key, seq, pos, seq, (None, None), (None, None), (None, None, None), [status, *[None] * 8])
+    fold.end_key(out)
+    changes = [dict(zip(episodes.CHANGE, row)) for row in out]
+    assert [(c["seq"], c["change"], c["status"], c["last"]) for c in changes] == [(1, "insert", "firing", True)]
