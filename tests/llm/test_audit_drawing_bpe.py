@@ -123,6 +123,21 @@ def test_encoding_and_decoding(spark, word_file):
             assert r["decoded"] == rules.decode(ids, skip_special_tokens=False)
 
 
+def test_a_word_is_encoded_once(word_file, monkeypatch):
+    """Pieces that share a word share its tokens, also in a later batch (made-up text)."""
+    asked, encode_words = [], bpe.encode_words
+    monkeypatch.setattr(bpe, "encode_words", lambda v, words: asked.extend(words) or encode_words(v, words))
+    encoder, rules = bpe.Encoder(bpe.read_file(word_file)), Tokenizer.from_file(word_file)
+    for pieces in (["River,", "stone", "", "don't"], ["river.", "(stone)", "é-river"]):
+        want = [rules.encode(p, add_special_tokens=False).ids for p in pieces]
+        assert [np.frombuffer(i, "<u4").tolist() for i in encoder.encode_pieces(pieces)] == want
+    assert len(asked) == len(set(asked))
+    encoder.forget(3, pieces)
+    assert list(encoder.known) == pieces
+    encoder.forget(2, pieces)
+    assert list(encoder.known) == pieces[:2]
+
+
 @pytest.fixture(scope="module")
 def vocabulary(word_file):
     return bpe.read_vocabulary(json.loads(bpe.read_file(word_file)))
