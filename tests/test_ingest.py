@@ -92,6 +92,18 @@ def test_odd_payloads(spark):
     assert [(r["seq"], r["pos"], r["identifier"]) for r in got] == [(0, 0, "a"), (0, 1, ""), (0, 2, "b")]
 
 
+def test_parsed_bodies_leave_their_alerts_out(spark):
+    """Alerts are moved once, in their own column, whatever the body is (made-up bodies)."""
+    bodies = ['{"externalURL":"u","alerts":[{"labels":{"id":"a"}}]}', '[{"externalURL":"v","alerts":[]}]', "null", "1", "",
+              '{"externalURL":"w","alerts":[]},{}', None]
+    df = spark.createDataFrame([(i, "webhook", b) for i, b in enumerate(bodies)], "seq long, kind string, payload string")
+    parsed = ingest.parse_envelopes(df)
+    assert not {"alerts", "data"} & set(parsed.schema["body"].dataType.names)
+    got = parsed.orderBy("seq").selectExpr("json_ok", "body.externalURL", "size(alerts_raw)").collect()
+    assert [tuple(r) for r in got][:1] == [(True, "u", 1)]
+    assert [r["json_ok"] for r in got] == [True, True, True, True, False, False, False]
+
+
 def test_odd_history_and_routes(spark):
     # made-up history and routing maps
     fields = spark.createDataFrame([(1, "prom_alert_history", '{"alerts":[{"id":"a"},"text",{"id":"b","starts_at":"10:00"}]}')],
