@@ -120,6 +120,15 @@ def test_change_feed(model, log):
     assert_same(got, want, ["seq", "incident_id"], ["received_at", "event"])
 
 
+def test_revisions_need_no_whole_changes(spark, data_dir, model):
+    """The feed alone dates only a few columns of each change, and is the same as beside whole changes."""
+    log = log_jobs.alert_log(spark, data_dir)
+    got = rows(log.change_feed)
+    assert "changes" not in vars(log)
+    want = [dict(seq=s, incident_id=i, received_at=t, event=e) for s, i, t, e in model.feed]
+    assert_same(got, want, ["seq", "incident_id"], ["received_at", "event"])
+
+
 def test_firing_now(model, log):
     got = rows(log.firing_now())
     want = []
