@@ -129,6 +129,14 @@ def test_revisions_need_no_whole_changes(spark, data_dir, model):
     assert_same(got, want, ["seq", "incident_id"], ["received_at", "event"])
 
 
+def test_bodies_are_read_for_validation_only(spark, data_root):
+    """The size of the log is taken from the rows that validation wrote, since a stream's batch is always read whole."""
+    log = log_jobs.alert_log(spark, f"{data_root}/sf0.001")
+    assert log.validated.count()
+    log.deliveries = None
+    assert min(log.widths) >= 1
+
+
 def test_firing_now(model, log):
     got = rows(log.firing_now())
     want = []
