@@ -132,3 +132,14 @@ def test_copies_count_once(spark):
     """Made-up rows: one seq landed three times, and two rows without one."""
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (2, "b"), (None, "c"), (None, "c")], "seq long, payload string")
     assert sorted(r.payload for r in ingest.without_copies(rows).collect()) == ["a", "b", "c"]
+
+
+def test_names_that_a_snapshot_lists(spark):
+    """Each name counts once, a missing one too, and a state may be an object's (made-up rows)."""
+    alerts = [{"status": {"state": "active"}, "labels": {"alertname": n}, "startsAt": "2026-03-01T00:00:00Z"} for n in ("Disk", "Disk", None)]
+    bodies = [json.dumps({"externalURL": "http://source.example", "data": data}) for data in (alerts, [])]
+    deliveries = spark.createDataFrame([(i, None, "r", "snapshot", b) for i, b in enumerate(bodies)], DELIVERIES_SCHEMA)
+    receivers = spark.createDataFrame([("r", 1)], "receiver_id string, category_id long")
+    validated = ingest.validate(deliveries, receivers, receivers.select("category_id"))
+    assert sorted(map(tuple, ingest.snapshot_names(validated).collect()), key=str) == [(0, "r", "Disk"), (0, "r", None)]
+    assert [r.firing for r in validated.orderBy("seq").collect()] == [3, 0]
